@@ -37,17 +37,22 @@ from eventlake.sources.tables import Tables
 class CrawlPlan:
     """Lazily built DataFrames of one data folder's crawl, shared by the queries."""
 
-    def __init__(self, tables: Tables) -> None:
+    def __init__(self, tables: Tables, only_runs: DataFrame | None = None) -> None:
+        """``only_runs`` (a DataFrame with ``run_id``) limits the plan to those runs' payloads."""
         self.tables = tables
+        self.only_runs = None if only_runs is None else only_runs.select("run_id").distinct()
+
+    def _limit(self, df: DataFrame) -> DataFrame:
+        return df if self.only_runs is None else df.join(self.only_runs, "run_id", "left_semi")
 
     # -- inputs ---------------------------------------------------------------
     @property
     def sources(self) -> DataFrame:
         return self.tables.feed_sources
 
-    @property
+    @cached_property
     def runs(self) -> DataFrame:
-        return self.tables.crawl_runs
+        return self._limit(self.tables.crawl_runs)
 
     @cached_property
     def completed_runs(self) -> DataFrame:
@@ -56,7 +61,7 @@ class CrawlPlan:
     @cached_property
     def payloads(self) -> DataFrame:
         """Distinct payloads of registered sources with their registry columns."""
-        return with_registry(distinct_payloads(self.tables.crawl_payloads), self.sources)
+        return with_registry(distinct_payloads(self._limit(self.tables.crawl_payloads)), self.sources)
 
     @cached_property
     def envelopes(self) -> DataFrame:
@@ -92,8 +97,12 @@ class CrawlPlan:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """Normalized rows of every format, including rows dropped for missing title or start."""
-        return union_feeds(list(self.normalized_by_format().values()))
+        """Normalized rows of every format, including rows dropped for missing title or start.
+
+        Written once to the checkpoint folder: health, merge and every report
+        read these rows, and the normalization plan is wide.
+        """
+        return materialize(union_feeds(list(self.normalized_by_format().values())))
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -120,7 +129,7 @@ class CrawlPlan:
     def resolved(self) -> DataFrame:
         """Eligible rows with registry defaults and declared-over-inferred metadata."""
         rows = apply_source_defaults(self.eligible(self.normalized), self.sources)
-        return resolve_metadata(rows)
+        return materialize(resolve_metadata(rows))
 
     @cached_property
     def detail_pages(self) -> DataFrame:

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import sys
-import uuid
 from types import ModuleType
 
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Duplicate JSON keys must keep the last value,
@@ -14,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Feed normalization builds wide expression trees; rendering them in full for
+    # every adaptive re-plan costs time and driver memory without helping anyone.
+    "spark.sql.maxPlanStringLength": "100000",
 }
 
 
@@ -42,40 +44,33 @@ def build_session(master: str = "local[*]", app_name: str = "eventlake", **conf:
     return prepare(spark)
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The reliable checkpoint folder the cluster names, if any."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder: the one the cluster names in ``spark.checkpoint.dir``.
+
+    Only when the session names none (a local session) is a folder under the
+    warehouse directory used instead.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a result that several consumers read.
 
-    With a shared checkpoint folder configured, the rows are written there
-    (reliable ``checkpoint``), so a lost executor does not force recomputation
-    of the whole crawl.  Without one, the rows are persisted in memory and on
-    local disk, which Spark recomputes from lineage if an executor is lost.
+    The rows are written to the shared checkpoint folder (reliable
+    ``checkpoint``), so later stages plan against a short lineage and a lost
+    executor does not force recomputation of the whole crawl.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def warehouse_root(spark: SparkSession) -> str:
-    """Root folder under which catalog paths such as ``warehouse/catalog`` resolve."""
-    root = spark.conf.get("eventlake.warehouse.root", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
-
-
-def new_snapshot_id(prefix: str = "snap") -> str:
-    return f"{prefix}-{uuid.uuid4().hex[:16]}"
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def ship_to_workers(*modules: ModuleType | str) -> None:

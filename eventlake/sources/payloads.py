@@ -16,11 +16,15 @@ BLOCK_PAGE_MESSAGE = "reader fallback reached Cloudflare block"
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload id.  Copies of a payload id are identical, so any one is kept.
 
-    The shuffle on ``payload_id`` also spreads responses evenly over tasks
-    (ids are unique after it), which the text-heavy jobs downstream need when
-    one source holds a large share of the rows.
+    The rows are hash-partitioned on ``payload_id`` into the session's shuffle
+    partition count, and the deduplication reuses that partitioning.  Ids are
+    unique afterwards, so the responses are spread evenly over tasks even when
+    one source holds a large share of them; an explicit count also keeps
+    adaptive execution from merging this CPU-heavy text work into a few tasks
+    just because the bytes are few.
     """
-    return payloads.dropDuplicates(["payload_id"])
+    n = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return payloads.repartition(n, "payload_id").dropDuplicates(["payload_id"])
 
 
 def scan_payloads(payloads: DataFrame) -> DataFrame:
