@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from eventlake.functions.dates import read_start, start_date
 from eventlake.functions.keys import listing_key
 from eventlake.functions.links import digits_after, query_value, resolve
-from eventlake.functions.text import clean, strip_markup
+from eventlake.functions import text as txt
+from eventlake.functions.text import clean
 from eventlake.operators import catalog as cat
 from eventlake.operators import classify as cls
 from eventlake.operators import feeds_agenda, feeds_html, feeds_json, identity, reports, runs as run_reports
 from eventlake.operators import learn
-from eventlake.operators.listings import CRAWL_LISTING_COLUMNS, apply_source_defaults, enrich_from_details, resolve_metadata
+from eventlake.operators import listings as lst
 from eventlake.plans.crawl import CrawlPlan
 from eventlake.session import checkpoint_dir, materialize, prepare
 from eventlake.sources import catalog_store, payloads as pl, registry
@@ -226,10 +227,10 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _defaulted(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _plan(spark, data_dir)
-    return apply_source_defaults(plan.normalized, plan.sources)
+    return lst.apply_source_defaults(plan.normalized, plan.sources)
 
 
-def apply_source_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_source_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry defaults for source name and URL, and the source's interest flags."""
     return _defaulted(spark, data_dir).select("payload_id", "item_pos", "source_name", "source_url", "interest_flags")
 
@@ -244,16 +245,18 @@ def declared_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("payload_id", "item_pos", "parser", *declared, any_.alias("declared_any"))
 
 
-def resolve_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared values beat inferred ones, field by field."""
-    return resolve_metadata(_defaulted(spark, data_dir)).select("payload_id", "item_pos", *cls.METADATA_FIELDS)
+    return lst.resolve_metadata(_defaulted(spark, data_dir)).select("payload_id", "item_pos", *cls.METADATA_FIELDS)
 
 
-def enrich_from_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_from_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Microdata listings updated from their detail pages, then classified a second time."""
     plan = _plan(spark, data_dir)
-    rows = resolve_metadata(apply_source_defaults(plan.normalized.filter(F.col("parser") == "civicengage_microdata"), plan.sources))
-    out = enrich_from_details(rows, plan.detail_pages)
+    rows = lst.resolve_metadata(
+        lst.apply_source_defaults(plan.normalized.filter(F.col("parser") == "civicengage_microdata"), plan.sources)
+    )
+    out = lst.enrich_from_details(rows, plan.detail_pages)
     return out.select(
         "payload_id", "item_pos", "description", "location", "enriched", "price_text", "payment_required",
         "registration_required", "access_type", "joinability",
@@ -287,13 +290,13 @@ def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("payload_id", "item_pos", raw.alias("raw"), clean(raw).alias("cleaned"))
 
 
-def strip_markup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """HTML descriptions, possibly percent-encoded, as plain cleaned text."""
     items = _json_items(_plan(spark, data_dir))
     field = F.when(F.col("parser") == "revize_json", F.lit("desc")).otherwise(F.lit("description"))
     raw = F.when(F.col("parser") == "revize_json", feeds_json.s("desc")).otherwise(feeds_json.s("description"))
     out = items.select("payload_id", "item_pos", field.alias("field"), raw.alias("raw"))
-    return out.withColumn("plain", F.when(F.col("raw").isNotNull(), strip_markup(F.col("raw"))))
+    return out.withColumn("plain", F.when(F.col("raw").isNotNull(), txt.strip_markup(F.col("raw"))))
 
 
 def standardize_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
