@@ -22,7 +22,7 @@ from eventlake.operators.listings import (
     split_dropped,
     union_feeds,
 )
-from eventlake.session import materialize
+from eventlake.session import materialize, materialize_table
 from eventlake.sources.payloads import (
     distinct_payloads,
     isolate_failures,
@@ -60,8 +60,14 @@ class CrawlPlan:
 
     @cached_property
     def payloads(self) -> DataFrame:
-        """Distinct payloads of registered sources with their registry columns."""
-        return with_registry(distinct_payloads(self._limit(self.tables.crawl_payloads)), self.sources)
+        """Distinct payloads of registered sources with their registry columns.
+
+        Deduplicated and joined once, then written partitioned by format:
+        every format's job reads only its own responses instead of scanning
+        and shuffling all bodies again.
+        """
+        joined = with_registry(distinct_payloads(self._limit(self.tables.crawl_payloads)), self.sources)
+        return materialize_table(joined, partition_by="parser")
 
     @cached_property
     def envelopes(self) -> DataFrame:

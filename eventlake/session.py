@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import uuid
 from types import ModuleType
 
 from pyspark import cloudpickle
@@ -65,12 +66,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a result that several consumers read.
 
-    The rows are written to the shared checkpoint folder (reliable
-    ``checkpoint``), so later stages plan against a short lineage and a lost
-    executor does not force recomputation of the whole crawl.
+    The rows are written once as Parquet to the shared checkpoint folder and
+    read back, so later stages plan against a short lineage and a lost
+    executor does not force recomputation of the whole crawl.  (A reliable
+    ``checkpoint()`` of an uncached result would compute it twice: once to
+    count and once to write.)
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize_table(df)
+
+
+def materialize_table(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write rows once as Parquet in the shared checkpoint folder and read them back.
+
+    With ``partition_by``, each value gets its own folder, so jobs that read
+    one value (one feed format, say) prune the others at the scan.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def ship_to_workers(*modules: ModuleType | str) -> None:
