@@ -160,9 +160,65 @@ def parse_html(document: str) -> Element:
     return builder.root
 
 
+class _TextCollector(HTMLParser):
+    """Visible text pieces of a document, in order, without building a tree.
+
+    Follows the same open-element rules as the tree builder, so the pieces
+    (and which of them are hidden) are exactly those of ``parse_html(doc).text()``.
+    """
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.open: list[str] = []
+        self.hidden_depth = 0
+        self.pieces: list[str] = []
+        self.pending: list[str] = []
+
+    def _flush(self) -> None:
+        if self.pending:
+            if not self.hidden_depth:
+                self.pieces.append("".join(self.pending))
+            self.pending = []
+
+    def handle_starttag(self, tag, attrs):
+        self._flush()
+        if tag in VOID_ELEMENTS:
+            return
+        self.open.append(tag)
+        if tag in HIDDEN_TEXT_ELEMENTS:
+            self.hidden_depth += 1
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_ELEMENTS:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        self._flush()
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i] == tag:
+                closed = self.open[i:]
+                del self.open[i:]
+                self.hidden_depth -= sum(1 for t in closed if t in HIDDEN_TEXT_ELEMENTS)
+                return
+
+    def handle_data(self, data):
+        self.pending.append(data)
+
+    def close(self):
+        super().close()
+        self._flush()
+
+
 def visible_text(document: str) -> str:
     """All visible text pieces of an HTML fragment joined by one space."""
-    return parse_html(document).text(" ")
+    collector = _TextCollector()
+    try:
+        collector.feed(document)
+        collector.close()
+    except Exception:  # a malformed tail leaves the text read so far
+        collector._flush()
+    return " ".join(collector.pieces)
 
 
 def markup_to_text(value: str | None) -> str | None:
