@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions import jsonv
-from eventlake.operators.classify import ACCESS_FIELDS, METADATA_FIELDS, METADATA_TYPES, fill_gaps, with_inference
+from eventlake.operators.classify import METADATA_FIELDS, METADATA_TYPES, fill_gaps, with_inference
 from eventlake.operators.listings import LISTING_FIELDS
 
 AUDIT_FIELDS = ["scraped_at", "first_seen_at", "last_seen_at"]
@@ -228,16 +228,8 @@ def initial_state(stored_typed: DataFrame, catalog_paths: list[str]) -> DataFram
     )
 
 
-def fold_batch(state: DataFrame, newest: DataFrame, backfill_catalogs: DataFrame) -> DataFrame:
-    """Fold the newest batch rows into a catalog state.
-
-    ``newest`` comes from :func:`newest_per_id`; ``backfill_catalogs`` lists
-    the catalog paths that received a non-empty batch (stored rows of those
-    catalogs are backfilled once).  For an id in both, the greater version
-    wins, first-seen and scraped times keep the stored or earliest value and
-    last-seen time is the winning run's start.  Folding the same batch twice,
-    or two batches in either order, gives the same state.
-    """
+def _fold_rows(state: DataFrame, newest: DataFrame) -> DataFrame:
+    """The keyed part of a fold: full outer join on (catalog, id), greater version wins."""
     s = state.alias("s")
     n = newest.alias("n")
     j = s.join(n, (F.col("s.catalog_path") == F.col("n.catalog_path")) & (F.col("s.id") == F.col("n.id")), "full_outer")
@@ -257,15 +249,47 @@ def fold_batch(state: DataFrame, newest: DataFrame, backfill_catalogs: DataFrame
     out.append(F.when(take_new, F.col("n._version")).otherwise(F.col("s._version")).alias("_version"))
     out.append(stored.alias("_stored"))
     out.append(F.coalesce(F.col("s._backfilled"), F.lit(False)).alias("_backfilled"))
-    folded = j.select(*out)
-    # Stored rows that no run has replaced are backfilled once their catalog received rows.
+    return j.select(*out)
+
+
+def _backfill_untouched(state: DataFrame, backfill_catalogs: DataFrame) -> DataFrame:
+    """Stored rows that no run has replaced are backfilled once their catalog received rows (no shuffle)."""
     bf = F.broadcast(backfill_catalogs.select("catalog_path").distinct().withColumn("_bf", F.lit(True)))
-    folded = folded.join(bf, "catalog_path", "left")
+    marked = state.join(bf, "catalog_path", "left")
     needs = F.col("_stored") & F.col("_version").isNull() & ~F.col("_backfilled") & F.coalesce(F.col("_bf"), F.lit(False))
-    folded = folded.withColumn("_needs", needs).drop("_bf")
-    cols = [c for c in folded.columns if c != "_needs"]
-    todo = backfill_metadata(folded.filter("_needs").select(*cols)).withColumn("_backfilled", F.lit(True))
-    return folded.filter(~F.col("_needs")).select(*cols).unionByName(todo.select(*cols))
+    marked = marked.withColumn("_needs", needs).drop("_bf")
+    cols = [c for c in marked.columns if c != "_needs"]
+    todo = backfill_metadata(marked.filter("_needs").select(*cols)).withColumn("_backfilled", F.lit(True))
+    return marked.filter(~F.col("_needs")).select(*cols).unionByName(todo.select(*cols))
+
+
+MAX_TOUCHED_MONTHS = 10_000
+
+
+def fold_batch(state: DataFrame, newest: DataFrame, backfill_catalogs: DataFrame, by_month: bool = False) -> DataFrame:
+    """Fold the newest batch rows into a catalog state.
+
+    ``newest`` comes from :func:`newest_per_id`; ``backfill_catalogs`` lists
+    the catalog paths that received a non-empty batch (stored rows of those
+    catalogs are backfilled once).  For an id in both, the greater version
+    wins, first-seen and scraped times keep the stored or earliest value and
+    last-seen time is the winning run's start.  Folding the same batch twice,
+    or two batches in either order, gives the same state.
+
+    With ``by_month``, only the state's rows in start months present in the
+    batch take part in the join; an id contains its start day, so a row never
+    changes month, and the other months pass through without a shuffle.
+    (The month list is a short, size-checked list: one entry per month.)
+    """
+    if by_month:
+        month = F.substring(F.col("start_datetime"), 1, 7)
+        rows = newest.select(month.alias("m")).distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
+        months = [r[0] for r in rows]
+        if len(months) <= MAX_TOUCHED_MONTHS:
+            touched = F.coalesce(month.isin(months), F.lit(False))
+            folded = _fold_rows(state.filter(touched), newest).unionByName(state.filter(~touched))
+            return _backfill_untouched(folded, backfill_catalogs)
+    return _backfill_untouched(_fold_rows(state, newest), backfill_catalogs)
 
 
 def catalog_paths_of(runs: DataFrame, limit: int = 10_000) -> list[str]:
@@ -302,7 +326,7 @@ def merge_one_run(catalog: DataFrame, listings: DataFrame, run: DataFrame, backf
     batch = versioned_batch(listings.join(run.select("run_id"), "run_id", "left_semi"), run)
     batch = batch.withColumn("catalog_path", path)
     marks = batch.select("catalog_path") if backfill else batch.select("catalog_path").limit(0)
-    return fold_batch(state, newest_per_id(batch), marks)
+    return fold_batch(state, newest_per_id(batch), marks, by_month=True)
 
 
 def merge_catalog(catalog: DataFrame, listings: DataFrame, run: DataFrame) -> DataFrame:

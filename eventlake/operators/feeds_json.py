@@ -22,7 +22,6 @@ from eventlake.functions.text import (
     clean_or_null,
     join_non_empty,
     non_empty,
-    squash,
     strip_markup,
     strip_markup_all,
     title_case_words,

@@ -148,22 +148,21 @@ class CrawlPlan:
 
     @cached_property
     def listings_with_lineage(self) -> DataFrame:
-        """Keyed listings with the extra columns (``payload_id``, ``parser``, declared values)."""
+        """Keyed listings with the extra columns (``payload_id``, ``parser``, declared values).
+
+        Written once: health, merges, replays and reports all read these rows.
+        """
         others = self.resolved.filter(F.col("parser") != "civicengage_microdata").withColumn(
             "enriched", F.lit(False)
         )
         rows = others.unionByName(self.enriched_microdata)
         rows = assign_ids(rows).withColumn("is_spam", F.lit(False))
-        return rows
+        return materialize(rows)
 
     @cached_property
     def crawl_listings(self) -> DataFrame:
         return self.listings_with_lineage.select(*CRAWL_LISTING_COLUMNS)
 
-    def materialized_listings(self) -> DataFrame:
-        """Crawl listings written once to the checkpoint folder (or persisted) for several readers."""
-        return materialize(self.listings_with_lineage)
-
     # -- health ---------------------------------------------------------------------
     def source_health(self, listings: DataFrame | None = None) -> DataFrame:
         """Per completed run and selected source: listings contributed, status and message."""

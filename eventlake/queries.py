@@ -18,9 +18,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.dates import read_start, start_date
+from eventlake.functions.dates import first_start, to_local_text
 from eventlake.functions.keys import listing_key
-from eventlake.functions.links import digits_after, query_value, resolve
+from eventlake.functions.links import digits_after, query_value
+from eventlake.functions import jsonv
 from eventlake.functions import text as txt
 from eventlake.functions.text import clean
 from eventlake.operators import catalog as cat
@@ -37,8 +38,40 @@ from eventlake.streaming.ingest import CatalogIngest, HealthIngest, PayloadValid
 MAIN_CATALOG = "warehouse/catalog"
 
 
+TABLE_NAMES = ("feed_sources", "crawl_runs", "crawl_payloads", "stored_listings", "legacy_listings")
+_PLANS: dict[tuple[str, str, str], CrawlPlan] = {}
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the input tables' files (names, sizes, modification times)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in TABLE_NAMES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
+
+
 def _plan(spark: SparkSession, data_dir: str) -> CrawlPlan:
-    return CrawlPlan(Tables(prepare(spark), data_dir))
+    """The crawl of a data folder, shared by the jobs of one application while its inputs are unchanged.
+
+    The crawl writes its intermediate tables (payloads by format, normalized
+    rows, resolved and keyed listings) once; later jobs over the same input
+    files read them instead of crawling again.
+    """
+    prepare(spark)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_fingerprint(spark, data_dir))
+    plan = _PLANS.get(key)
+    if plan is None:
+        plan = _PLANS[key] = CrawlPlan(Tables(spark, data_dir))
+    return plan
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -77,7 +110,7 @@ def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per completed run: sources selected, listings scraped and written, catalog and health list."""
     plan = _plan(spark, data_dir)
-    listings = materialize(plan.crawl_listings)
+    listings = plan.crawl_listings
     health = plan.source_health(listings)
     return run_reports.run_summary(plan.runs, plan.selected, listings, health)
 
@@ -272,10 +305,8 @@ def _json_items(plan: CrawlPlan) -> DataFrame:
     parts = []
     for parser in ("revize_json", "calendar_25live", "presence_events"):
         parts.append(feeds_json._array_items(feeds_json.list_payloads_of(p, parser)))
-    t = feeds_json.list_payloads_of(p, "tribe_events_api").withColumn("_v", F.try_parse_json("body"))
+    t = feeds_json.list_payloads_of(p, "tribe_events_api").withColumn("_v", jsonv.parse(F.col("body")))
     _, is_obj = pl.top_level(F.col("_v"), F.col("body"))
-    from eventlake.functions import jsonv
-
     parts.append(feeds_json.explode_items(t, F.when(is_obj, jsonv.elements(jsonv.field(F.col("_v"), "events")))))
     out = parts[0].select(*feeds_json.PAYLOAD_COLUMNS, "item_pos", "item")
     for part in parts[1:]:
@@ -302,20 +333,12 @@ def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Written grid dates and time ranges read as the first start, to the minute."""
     items = feeds_json.grid_date_and_time(feeds_json.grid_items(_plan(spark, data_dir).envelopes))
-    start = F.date_format(read_start(feeds_json_date_text()), "yyyy-MM-dd'T'HH:mm")
+    start = first_start(F.col("date_text"), F.col("time_text"))
     return items.select("payload_id", "item_pos", "date_text", "time_text", start.alias("start"))
 
 
-def feeds_json_date_text():
-    from eventlake.functions.dates import date_and_time_text
-
-    return date_and_time_text(F.col("date_text"), F.col("time_text"))
-
-
 def localize_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campus-platform instants as local wall-clock text with seconds."""
-    from eventlake.functions.dates import to_local_text
-
     plan = _plan(spark, data_dir)
     p = feeds_json.list_payloads_of(plan.payloads, "presence_events")
     items = feeds_json._array_items(p, extra=["time_zone"])
@@ -464,7 +487,7 @@ def crawl_run_to_catalog(spark: SparkSession, data_dir: str, run_id: int | None
     """
     plan = _plan(spark, data_dir)
     run = _run_by_id(plan.runs, run_id)
-    listings = materialize(plan.crawl_listings.join(run.select("run_id"), "run_id", "left_semi"))
+    listings = plan.crawl_listings.join(run.select("run_id"), "run_id", "left_semi")
     stored = _typed_stored(spark, data_dir)
     if listings.isEmpty():
         return stored
@@ -488,8 +511,7 @@ def merge_catalog(spark: SparkSession, data_dir: str, run_id: int | None = None)
 
 def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _plan(spark, data_dir)
-    listings = materialize(plan.crawl_listings)
-    return cat.replay_runs(plan.tables.stored_listings, plan.runs, listings)
+    return cat.replay_runs(plan.tables.stored_listings, plan.runs, plan.crawl_listings)
 
 
 def replay_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,7 +647,7 @@ def daily_agenda_density(spark: SparkSession, data_dir: str, as_of: dt.date | No
 # Run reports
 # ---------------------------------------------------------------------------
 def _health(plan: CrawlPlan) -> DataFrame:
-    return plan.source_health(materialize(plan.crawl_listings))
+    return plan.source_health(plan.crawl_listings)
 
 
 def source_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -641,7 +663,7 @@ def source_error_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids added, removed and kept between consecutive successful runs of each source."""
     plan = _plan(spark, data_dir)
-    listings = materialize(plan.crawl_listings)
+    listings = plan.crawl_listings
     return run_reports.listing_churn(plan.source_health(listings), listings)
 
 
@@ -666,7 +688,7 @@ def detail_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and microdata source: listings with a usable, failed or missing detail page."""
     plan = _plan(spark, data_dir)
     health = _health(plan)
-    return run_reports.detail_page_coverage(health, None, plan.enriched_microdata, plan.detail_pages)
+    return run_reports.detail_page_coverage(health, plan.enriched_microdata, plan.detail_pages)
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -688,7 +710,7 @@ def price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _main_catalog(spark: SparkSession, data_dir: str) -> tuple[CrawlPlan, DataFrame, DataFrame]:
     plan = _plan(spark, data_dir)
-    listings = materialize(plan.crawl_listings)
+    listings = plan.crawl_listings
     replayed = cat.replay_runs(plan.tables.stored_listings, plan.runs, listings)
     main = materialize(replayed.filter(F.col("catalog_path") == MAIN_CATALOG))
     return plan, listings, main

@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 import crawlkit as ck
 from eventlake.plans.crawl import CrawlPlan
 from eventlake.sources.tables import Tables
