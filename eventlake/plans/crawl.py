@@ -7,6 +7,7 @@ declared-vs-inferred metadata → detail-page enrichment → content key``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -87,19 +88,27 @@ class CrawlPlan:
 
     # -- normalization ----------------------------------------------------------
     def normalized_by_format(self) -> dict[str, DataFrame]:
-        p, runs = self.payloads, self.runs
-        return {
-            "revize_json": feeds_json.normalize_revize(p),
-            "tribe_events_api": feeds_json.normalize_tribe(p),
-            "calendar_25live": feeds_json.normalize_25live(p),
-            "presence_events": feeds_json.normalize_presence(p, runs),
-            "month_grid": feeds_json.normalize_month_grid(self.envelopes),
-            "librarymarket": feeds_html.normalize_library_cards(p),
-            "civicengage_microdata": feeds_html.normalize_microdata(p),
-            "venue_cards": feeds_html.normalize_venue_cards(self.envelopes),
-            "generic_jsonld": feeds_html.normalize_jsonld(p),
-            "webtrac_reader": feeds_agenda.normalize_markdown_agenda(p, runs),
+        """Each format's normalization job over this crawl's payloads.
+
+        The ten plans are independent and wide, so they are built (analyzed)
+        on a few driver threads at once; nothing runs until they are used.
+        """
+        p, runs, env = self.payloads, self.runs, self.envelopes
+        builders = {
+            "revize_json": lambda: feeds_json.normalize_revize(p),
+            "tribe_events_api": lambda: feeds_json.normalize_tribe(p),
+            "calendar_25live": lambda: feeds_json.normalize_25live(p),
+            "presence_events": lambda: feeds_json.normalize_presence(p, runs),
+            "month_grid": lambda: feeds_json.normalize_month_grid(env),
+            "librarymarket": lambda: feeds_html.normalize_library_cards(p),
+            "civicengage_microdata": lambda: feeds_html.normalize_microdata(p),
+            "venue_cards": lambda: feeds_html.normalize_venue_cards(env),
+            "generic_jsonld": lambda: feeds_html.normalize_jsonld(p),
+            "webtrac_reader": lambda: feeds_agenda.normalize_markdown_agenda(p, runs),
         }
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            futures = {name: pool.submit(build) for name, build in builders.items()}
+            return {name: future.result() for name, future in futures.items()}
 
     @cached_property
     def candidates(self) -> DataFrame:
