@@ -254,7 +254,7 @@ def _fold_rows(state: DataFrame, newest: DataFrame) -> DataFrame:
 
 def _backfill_untouched(state: DataFrame, backfill_catalogs: DataFrame) -> DataFrame:
     """Stored rows that no run has replaced are backfilled once their catalog received rows (no shuffle)."""
-    bf = F.broadcast(backfill_catalogs.select("catalog_path").distinct().withColumn("_bf", F.lit(True)))
+    bf = backfill_catalogs.select("catalog_path").distinct().withColumn("_bf", F.lit(True))
     marked = state.join(bf, "catalog_path", "left")
     needs = F.col("_stored") & F.col("_version").isNull() & ~F.col("_backfilled") & F.coalesce(F.col("_bf"), F.lit(False))
     marked = marked.withColumn("_needs", needs).drop("_bf")

@@ -20,14 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import materialize
+from eventlake.session import bounded_broadcast, materialize
 
 MAX_ROUNDS = 64
 
 
 def link_keys(catalog: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, key)`` pairs: the source's listing id, and links that differ from the calendar address."""
-    reg = F.broadcast(sources.select("source_name", F.col("url").alias("_calendar_url")))
+    reg = bounded_broadcast(sources.select("source_name", F.col("url").alias("_calendar_url")))
     c = catalog.select("id", "source_name", "source_event_id", "source_url").join(reg, "source_name", "left")
     by_event_id = F.when(
         F.coalesce(F.length("source_event_id"), F.lit(0)) > 0,

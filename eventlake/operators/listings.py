@@ -16,6 +16,7 @@ from eventlake.operators.classify import (
     resolve_declared,
     with_inference,
 )
+from eventlake.session import bounded_broadcast
 
 LISTING_FIELDS = [
     "title",
@@ -55,7 +56,7 @@ def split_dropped(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def apply_source_defaults(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Fill empty source name or URL from the registry and attach the source's interest flags."""
-    reg = F.broadcast(
+    reg = bounded_broadcast(
         sources.select(
             F.col("source_name").alias("_reg_name"), F.col("url").alias("_reg_url"), F.col("interest_flags").alias("_reg_flags")
         )

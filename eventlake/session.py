@@ -8,6 +8,7 @@ from types import ModuleType
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on.  Duplicate JSON keys must keep the last value,
 # the way Python's json module reads them; timestamps are naive wall times.
@@ -90,6 +91,22 @@ def materialize_table(df: DataFrame, partition_by: str | None = None) -> DataFra
     return spark.read.schema(df.schema).parquet(folder)
 
 
+# Largest side, in rows, that jobs broadcast on purpose (a registry has tens of rows).
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else left to the planner.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the table is unexpectedly large; beyond the limit the join falls
+    back to a shuffle join chosen by the optimizer and adaptive execution.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def ship_to_workers(*modules: ModuleType | str) -> None:
     """Send the code of these modules with the tasks that use it.
 

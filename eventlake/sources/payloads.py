@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions import jsonv
+from eventlake.session import bounded_broadcast
 from eventlake.sources.registry import ACTIVE_PARSERS, JSON_ARRAY_PARSERS, JSON_OBJECT_PARSERS, JSON_PARSERS
 
 # Markers of a block page served instead of the markdown calendar.
@@ -53,7 +54,7 @@ def scan_payloads(payloads: DataFrame) -> DataFrame:
 
 def with_registry(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     """Distinct payloads with the parser, order and options of their registered source."""
-    reg = F.broadcast(
+    reg = bounded_broadcast(
         sources.select(
             "source_name",
             "source_ord",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.session import bounded_broadcast
+
 # Feed formats that have a normalization job.
 ACTIVE_PARSERS = (
     "revize_json",
@@ -72,7 +74,7 @@ def select_sources(runs: DataFrame, sources: DataFrame) -> DataFrame:
     The registry is a fixed, small table (tens of rows), so it is broadcast and
     each run's needle list is tested against every name.
     """
-    reg = F.broadcast(sources.select("source_name", "source_ord", "parser", "kind", "url"))
+    reg = bounded_broadcast(sources.select("source_name", "source_ord", "parser", "kind", "url"))
     r = runs.select("run_id", "source_needles")
     return r.join(reg, selects(r["source_needles"], reg["source_name"]), "inner").select(
         "run_id", "source_name", "source_ord", "parser", "kind", "url"
@@ -90,7 +92,7 @@ def route(parser: Column) -> Column:
 
 def route_payloads(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     """Attach each distinct payload to its registry entry and format route."""
-    reg = F.broadcast(sources.select("source_name", "source_ord", "parser"))
+    reg = bounded_broadcast(sources.select("source_name", "source_ord", "parser"))
     return payloads.join(reg, "source_name", "left").select(
         "payload_id", "run_id", "source_name", "role", "source_ord", "parser", route(F.col("parser")).alias("route")
     )
