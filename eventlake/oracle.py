@@ -174,6 +174,24 @@ WHERE {_VALID_START} AND {_START_DATE} >= {_AS_OF} AND {_START_DATE} < {_AS_OF}
 GROUP BY 1, 2
 """
 
+_TYPED_COMMON = """
+       CASE WHEN json_valid(interest_flags) AND json_type(interest_flags) = 'ARRAY'
+            THEN from_json(interest_flags, '["VARCHAR"]') END AS interest_flags,
+       is_spam <> 0 AS is_spam"""
+
+EVOLVE_SCHEMA = f"""
+SELECT 'stored' AS origin, id, title, {_TYPED_COMMON},
+       price_text, payment_required <> 0 AS payment_required, registration_required <> 0 AS registration_required,
+       access_type, joinability,
+       CAST(first_seen_at AS TIMESTAMP) AS first_seen_at, CAST(last_seen_at AS TIMESTAMP) AS last_seen_at
+FROM stored_listings
+UNION ALL
+SELECT 'legacy' AS origin, id, title, {_TYPED_COMMON},
+       NULL::VARCHAR, NULL::BOOLEAN, NULL::BOOLEAN, NULL::VARCHAR, NULL::VARCHAR,
+       CAST(first_seen_at AS TIMESTAMP), CAST(last_seen_at AS TIMESTAMP)
+FROM legacy_listings
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "access_breakdown": ACCESS_BREAKDOWN,
     "agenda": AGENDA,
@@ -194,4 +212,5 @@ ORACLE_SQL: dict[str, str] = {
     "upcoming_open_listings": UPCOMING_OPEN_LISTINGS,
     "verification_queue": VERIFICATION_QUEUE,
     "daily_agenda_density": DAILY_AGENDA_DENSITY,
+    "evolve_schema": EVOLVE_SCHEMA,
 }
