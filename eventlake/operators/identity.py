@@ -11,8 +11,9 @@ and link keys: every row starts with its own id as label; each round, every
 key takes the smallest label of its rows and every row the smallest label of
 its keys.  Both steps are grouped aggregates (combined map-side, so a key
 shared by a large share of the rows costs one partial minimum per task).
-Rounds repeat until no label changes; each round's labels are checkpointed
-(or persisted) to keep the plan short.
+Rounds repeat until no label changes (labels only decrease, so this always
+ends; a chain of renames needs about as many rounds as its length); each
+round's labels are written out to keep the plan short.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ from pyspark.sql import functions as F
 
 from eventlake.session import bounded_broadcast, materialize
 
-MAX_ROUNDS = 64
-
-
 def link_keys(catalog: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, key)`` pairs: the source's listing id, and links that differ from the calendar address."""
     reg = bounded_broadcast(sources.select("source_name", F.col("url").alias("_calendar_url")))
@@ -40,12 +38,12 @@ def link_keys(catalog: DataFrame, sources: DataFrame) -> DataFrame:
     return keys.filter(F.col("key").isNotNull()).distinct()
 
 
-def identity_groups(catalog: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_groups(catalog: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per catalog row with ``group_id`` (smallest id in its group) and ``group_size``."""
     edges = materialize(link_keys(catalog, sources))
     labels = catalog.select("id", F.col("id").alias("label"))
     labels = materialize(labels)
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("offered"))
         updated = labels.join(offered, "id", "left").select(
@@ -58,7 +56,5 @@ def identity_groups(catalog: DataFrame, sources: DataFrame, max_rounds: int = MA
         labels = updated.select("id", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), F.col("group_size").cast("bigint"))
