@@ -38,13 +38,30 @@ from eventlake.sources.tables import Tables
 class CrawlPlan:
     """Lazily built DataFrames of one data folder's crawl, shared by the queries."""
 
+    # Up to this many run ids are pushed to the Parquet scans as an IN filter.
+    PUSHED_RUN_IDS = 10_000
+
     def __init__(self, tables: Tables, only_runs: DataFrame | None = None) -> None:
-        """``only_runs`` (a DataFrame with ``run_id``) limits the plan to those runs' payloads."""
+        """``only_runs`` (a DataFrame with ``run_id``) limits the plan to those runs' payloads.
+
+        When the runs are few (a streaming micro-batch, say), their ids are
+        pushed down to the scans so row groups of other runs are skipped;
+        otherwise the tables are semi-joined with the runs.
+        """
         self.tables = tables
         self.only_runs = None if only_runs is None else only_runs.select("run_id").distinct()
+        self.run_ids: list[int] | None = None
+        if self.only_runs is not None:
+            ids = [r[0] for r in self.only_runs.limit(self.PUSHED_RUN_IDS + 1).collect()]
+            if len(ids) <= self.PUSHED_RUN_IDS:
+                self.run_ids = ids
 
     def _limit(self, df: DataFrame) -> DataFrame:
-        return df if self.only_runs is None else df.join(self.only_runs, "run_id", "left_semi")
+        if self.only_runs is None:
+            return df
+        if self.run_ids is not None:
+            return df.filter(F.col("run_id").isin(self.run_ids))
+        return df.join(self.only_runs, "run_id", "left_semi")
 
     # -- inputs ---------------------------------------------------------------
     @property
