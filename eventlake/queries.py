@@ -696,6 +696,12 @@ def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.approx_distinct_listings(_plan(spark, data_dir).crawl_listings)
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing id, the completed runs at which its price text or access type changed."""
+    plan = _plan(spark, data_dir)
+    return run_reports.listing_price_history(plan.crawl_listings, plan.runs)
+
+
 def price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose declared price text disagrees with the price inferred from their own text."""
     rows = _plan(spark, data_dir).listings_with_lineage.filter(F.col("decl_price_text").isNotNull())

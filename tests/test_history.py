@@ -92,3 +92,32 @@ def test_listing_churn_matches_set_difference(history):
         for r in run_reports.listing_churn(health, listings).collect()
     }
     assert got == want
+
+
+def test_price_history_matches_sequential_scan(spark, history):
+    plan, listings, _, _ = history
+    starts = {r["run_id"]: r["started_at"] for r in plan.runs.filter("completed_at IS NOT NULL").collect()}
+    last = {}
+    for r in listings.select("id", "run_id", "source_ord", "page_no", "item_pos", "price_text", "access_type").collect():
+        if r["run_id"] not in starts:
+            continue
+        key = (r["id"], r["run_id"])
+        order = (r["source_ord"], -1 if r["page_no"] is None else r["page_no"], r["item_pos"])
+        if key not in last or order > last[key][0]:
+            last[key] = (order, (r["price_text"], r["access_type"]))
+    by_id = defaultdict(list)
+    for (id_, run), (_, value) in last.items():
+        by_id[id_].append((starts[run], run, value))
+    want = set()
+    for id_, seq in by_id.items():
+        seq.sort()
+        prev = None
+        for i, (_, run, value) in enumerate(seq):
+            if i == 0 or value != prev:
+                want.add((id_, run, value))
+            prev = value
+    got = {
+        (r["id"], r["run_id"], (r["price_text"], r["access_type"]))
+        for r in run_reports.listing_price_history(listings, plan.runs).collect()
+    }
+    assert got == want
