@@ -64,7 +64,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Cut lineage of a result that several consumers read.
 
     The rows are written once as Parquet to the shared checkpoint folder and
@@ -73,10 +73,10 @@ def materialize(df: DataFrame) -> DataFrame:
     ``checkpoint()`` of an uncached result would compute it twice: once to
     count and once to write.)
     """
-    return materialize_table(df)
+    return materialize_table(df, compression=compression)
 
 
-def materialize_table(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize_table(df: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Write rows once as Parquet in the shared checkpoint folder and read them back.
 
     With ``partition_by``, each value gets its own folder, so jobs that read
@@ -87,6 +87,8 @@ def materialize_table(df: DataFrame, partition_by: str | None = None) -> DataFra
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
