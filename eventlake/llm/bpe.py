@@ -10,6 +10,7 @@ import os
 import re
 import tempfile
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,17 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.lexicon import LONGEST, Lexicon, build_lexicon
-from eventlake.llm.vocabulary import PIECE_PATTERN, byte_letters, is_settled, read_vocabulary
+from eventlake.llm.vocabulary import ASCII_PATTERN, PIECE_PATTERN, byte_letters, is_settled, read_vocabulary
 from eventlake.session import ship_to_workers
 
 GROUP_CHARS = 500_000  # text handled at once in a task
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    find, counts = regex.compile(PIECE_PATTERN).findall, Counter()
+    counts: Counter = Counter()
     for batch in batches:
         for text in batch["text"]:
-            counts.update(find(text or ""))
+            counts.update((text or "").split())
             if len(counts) > 500_000:
                 yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
                 counts.clear()
@@ -39,10 +40,10 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The ``limit`` most frequent pieces of all texts that fit the lexicon; ties in word order."""
+    """The ``limit`` most frequent words of all texts that fit the lexicon; ties in word order."""
     counted = docs.select("text").mapInPandas(_count_words, "word string, n long")
     top = (
-        counted.filter(F.octet_length("word") <= LONGEST)
+        counted.filter(F.octet_length("word") < LONGEST)
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "word")
@@ -56,9 +57,8 @@ def _merger(tokenizer_path: str):
     import tokenizers
 
     model = tokenizers.Tokenizer.from_file(tokenizer_path).model
-    letter = {b: c for c, b in byte_letters().items()}
-    table = [letter[b] for b in range(256)]
-    return lambda piece: [t.id for t in model.tokenize("".join([table[b] for b in piece]))]
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+    return lambda piece: [t.id for t in model.tokenize(piece.decode("latin-1").translate(letters))]
 
 
 class Encoder:
@@ -67,7 +67,8 @@ class Encoder:
     def __init__(self, tokenizer_path: str, lexicon_path: str, remembered: int = 300_000):
         import tokenizers
 
-        self.find = regex.compile(PIECE_PATTERN).findall
+        self.find_any = regex.compile(PIECE_PATTERN).findall
+        self.find_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall
         self.lexicon = Lexicon(lexicon_path)
         self.merge = _merger(tokenizer_path)
         self.full = tokenizers.Tokenizer.from_file(tokenizer_path)
@@ -80,10 +81,11 @@ class Encoder:
         self.remembered = remembered
 
     def _pieces(self, text: str) -> list[str]:
+        find = self.find_ascii if text.isascii() else self.find_any
         if self.cut is None or not self.cut.search(text):
-            return self.find(text)
+            return find(text)
         parts = self.cut.split(text)
-        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.find(part))]
+        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else find(part))]
 
     def _learn(self, pieces: set[str]) -> None:
         words = list(pieces)
@@ -92,8 +94,8 @@ class Encoder:
             if word in self.special:
                 self.known[word] = self.special[word]
             else:
-                ids = self.lexicon.tokens(rank) if rank >= 0 else self.merge(data)
-                self.known[word] = np.asarray(ids, "<i4").tobytes()
+                ids = self.lexicon.tokens(rank) if rank >= 0 else array("i", self.merge(data))
+                self.known[word] = ids.tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self._pieces(t) if is_settled(t) else None for t in texts]
@@ -129,13 +131,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 65_5
     as empty and give an empty list.  Rows are encoded one by one, so repeated rows
     and null ids come out as they went in; other columns are left out.
 
-    The lexicon holds the ``lexicon_words`` most frequent words of all ``docs``.  It
-    has at most that many entries and is sent to every executor as a file.
+    The lexicon holds the ``lexicon_words`` most frequent words of all ``docs``, a few
+    megabytes at most, and is sent to every executor as a file.
     """
     ship_to_workers("eventlake.llm.vocabulary", "eventlake.llm.lexicon", "eventlake.llm.bpe")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    merge = _merger(tokenizer_path)
-    words = [w.encode() for w in frequent_words(source, lexicon_words)]
+    merge, find = _merger(tokenizer_path), regex.compile(PIECE_PATTERN).findall
+    words = {piece.encode() for word in frequent_words(source, lexicon_words) for piece in find(f" {word}")}
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     file = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
     np.save(file, build_lexicon({w: merge(w) for w in words}))

@@ -74,7 +74,7 @@ class Lexicon:
     """Looks up many words at once, one letter of all words a step."""
 
     def __init__(self, path: str):
-        flat = np.load(path, mmap_mode="r")
+        flat = np.asarray(np.load(path, mmap_mode="r"))  # still mapped
         bounds = np.cumsum([1 + int(flat[0]), *flat[1 : 1 + int(flat[0])]])
         self.keys, self.targets, self.skips, self.final, self.starts, self.ids = (
             flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])
@@ -100,4 +100,4 @@ class Lexicon:
         return np.where(known & (self.final[state] == 1), rank, -1)
 
     def tokens(self, rank: int) -> np.ndarray:
-        return self.ids[self.starts[rank] : self.starts[rank + 1]]
+        return self.ids[self.starts[rank] : self.starts[rank + 1]].astype("<i4")

@@ -8,6 +8,9 @@ import re
 # Splits a text into the pieces that are merged one by one.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same for texts of ASCII characters only, in the form that Python's own engine runs fastest.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
+
 # Blocks whose characters have had the same class (letter, number, space) in every
 # Unicode version that current libraries carry.  Texts with others go to the
 # ``tokenizers`` library itself, whose tables decide how they are split.

@@ -8,11 +8,11 @@ corpus.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
-PIECE = 200_000  # words handled at once, so that one huge text needs no more memory than many small ones
+GROUP_WORDS = 200_000  # words of several texts that are looked up at once
 
 
 class WordMemo(dict):
@@ -31,12 +31,46 @@ class WordMemo(dict):
         return value
 
 
-def word_sums(memo: WordMemo, words: Iterable[str], count: int) -> np.ndarray:
-    """The memo's number for each of ``count`` words."""
-    return np.fromiter(map(memo.__getitem__, words), dtype=np.float64, count=count)
+class WordTable:
+    """Rows of numbers per word; ``score`` computes those of many new words together."""
 
+    def __init__(self, score: Callable[[list[str]], np.ndarray], limit: int = 400_000):
+        self.score, self.limit = score, limit
+        self.index: dict[str, int] = {}
+        self.table: np.ndarray | None = None
 
-def pieces(words: list[str]) -> Iterator[list[str]]:
-    """A text's words in bounded slices; at least one slice, possibly empty."""
-    for start in range(0, max(len(words), 1), PIECE):
-        yield words[start : start + PIECE]
+    def rows(self, words: list[str]) -> np.ndarray:
+        new = set(words) - self.index.keys()
+        if new and len(self.index) + len(new) > self.limit:
+            self.index.clear()
+            new = set(words)
+        if new or self.table is None:
+            found, used = self.score(list(new)), len(self.index)
+            self.index.update(zip(new, range(used, used + len(new))))
+            if self.table is None or len(self.table) < used + len(new):
+                larger = np.zeros((max(2 * used, used + len(new)), found.shape[1]), found.dtype)
+                if used:
+                    larger[:used] = self.table[:used]
+                self.table = larger
+            self.table[used : used + len(new)] = found
+        return self.table[np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))]
+
+
+def grouped_rows(texts: list[str], split: Callable[[str], list[str]], table: WordTable) -> Iterator[np.ndarray]:
+    """The table's rows for each text's words, one array a text, looked up for several texts together."""
+    group: list[str] = []
+    ends: list[int] = []
+
+    def flush() -> Iterator[np.ndarray]:
+        rows = table.rows(group)
+        for start, end in zip([0, *ends], ends):
+            yield rows[start:end]
+
+    for text in texts:
+        group.extend(split(text))
+        ends.append(len(group))
+        if len(group) >= GROUP_WORDS:
+            yield from flush()
+            group, ends = [], []
+    if ends:
+        yield from flush()
