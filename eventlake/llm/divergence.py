@@ -26,7 +26,7 @@ def _words(text: Column) -> Column:
 
 def common_words(docs: DataFrame) -> DataFrame:
     """``lang, common``: the words that occur in most documents of each language, over all documents."""
-    word = F.explode(F.array_distinct(_words(F.lower("text")))).alias("word")
+    word = F.explode(F.array_distinct(_words(F.col("text")))).alias("word")
     return (
         docs.select("lang", word)
         .groupBy("lang")
@@ -75,7 +75,7 @@ def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
             "lines": lines,
             # each step takes a class of characters away; what is missing afterwards is its count
             "no_lower": F.regexp_replace("text", r"[\p{Ll}\p{Lo}]+", ""),
-            "usual": F.filter(F.transform("words", F.lower), lambda w: F.array_contains("common", w)),
+            "usual": F.filter("words", lambda w: F.array_contains("common", w)),
         }
     )
     rows = rows.withColumns({"places": places, "no_space": F.regexp_replace("no_lower", SPACE + "+", "")})
