@@ -10,29 +10,28 @@ import os
 import re
 import tempfile
 import uuid
-from array import array
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.lexicon import LONGEST, Lexicon, build_lexicon
-from eventlake.llm.vocabulary import ASCII_PATTERN, PIECE_PATTERN, byte_letters, is_settled, read_vocabulary
+from eventlake.llm.vocabulary import is_settled, library_encoder, merging_encoder, read_vocabulary
 from eventlake.session import ship_to_workers
 
-GROUP_CHARS = 500_000  # text handled at once in a task
+GROUP_CHARS = 1_000_000  # text handled at once in a task
+_SPACE = re.compile(r" (?=\S)")
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: Counter = Counter()
     for batch in batches:
         for text in batch["text"]:
-            counts.update((text or "").split())
+            counts.update(_SPACE.split(text or ""))
             if len(counts) > 500_000:
                 yield pd.DataFrame(list(counts.items()), columns=["word", "n"])
                 counts.clear()
@@ -52,63 +51,60 @@ def frequent_words(docs: DataFrame, limit: int) -> list[str]:
     return [r.word for r in top.collect()]
 
 
-def _merger(tokenizer_path: str):
-    """Merges one piece of text with the vocabulary's rules."""
-    import tokenizers
-
-    model = tokenizers.Tokenizer.from_file(tokenizer_path).model
-    letters = {byte: letter for letter, byte in byte_letters().items()}
-    return lambda piece: [t.id for t in model.tokenize(piece.decode("latin-1").translate(letters))]
-
-
 class Encoder:
-    """Encodes texts with a lexicon file, exactly as the ``tokenizers`` library does."""
+    """Encodes texts with a lexicon file, exactly as the ``tokenizers`` library does.
 
-    def __init__(self, tokenizer_path: str, lexicon_path: str, remembered: int = 300_000):
-        import tokenizers
+    A space before a letter, number or sign always begins a new piece of text, so what
+    lies between such spaces can be encoded by itself and remembered.
+    """
 
-        self.find_any = regex.compile(PIECE_PATTERN).findall
-        self.find_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall
+    def __init__(self, tokenizer_path: str, lexicon_path: str, remembered: int = 400_000):
         self.lexicon = Lexicon(lexicon_path)
-        self.merge = _merger(tokenizer_path)
-        self.full = tokenizers.Tokenizer.from_file(tokenizer_path)
-        self.full.no_truncation()
-        self.full.no_padding()
-        special = read_vocabulary(tokenizer_path)[1]
-        self.special = {token: np.array([i], "<i4").tobytes() for token, i in special.items()}
-        self.cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.known: dict[str, bytes] = {}
+        self.merging, self.library = merging_encoder(tokenizer_path), library_encoder(tokenizer_path)
+        self.special = read_vocabulary(tokenizer_path)[1]
+        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.known: dict[str, bytes] = {}  # ids of a word after a space
         self.remembered = remembered
 
-    def _pieces(self, text: str) -> list[str]:
-        find = self.find_ascii if text.isascii() else self.find_any
-        if self.cut is None or not self.cut.search(text):
-            return find(text)
-        parts = self.cut.split(text)
-        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else find(part))]
-
-    def _learn(self, pieces: set[str]) -> None:
-        words = list(pieces)
-        raw = [w.encode("utf-8", "replace") for w in words]
-        for word, data, rank in zip(words, raw, self.lexicon.ranks(raw).tolist()):
-            if word in self.special:
-                self.known[word] = self.special[word]
+    def _learn(self, words: list[str]) -> None:
+        spaced = [" " + w for w in words]
+        unseen = []
+        for word, text, rank in zip(words, spaced, self.lexicon.ranks([w.encode("utf-8", "replace") for w in spaced]).tolist()):
+            if rank >= 0:
+                self.known[word] = self.lexicon.tokens(rank).tobytes()
             else:
-                ids = self.lexicon.tokens(rank) if rank >= 0 else array("i", self.merge(data))
-                self.known[word] = ids.tobytes()
+                unseen.append((word, text))
+        self.known.update(zip([w for w, _ in unseen], self._merge([t for _, t in unseen])))
+
+    def _merge(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text by the vocabulary's merges, in one call where a special token can part them."""
+        if not self.special:
+            return [np.array(self.merging.encode_ordinary(t), "<i4").tobytes() for t in texts]
+        mark, mark_id = next(iter(self.special.items()))
+        ids = np.array(self.merging.encode(mark.join([*texts, ""]), allowed_special={mark}), "<i4")
+        ends, data = (4 * np.flatnonzero(ids == mark_id)).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self._pieces(t) if is_settled(t) else None for t in texts]
-        distinct = set().union(*(s for s in split if s))
+        settled = [is_settled(t) for t in texts]
+        parts = [self.cut.split(t) if self.cut and self.cut.search(t) else [t] for t, usual in zip(texts, settled) if usual]
+        words = [[_SPACE.split(p) for p in text[::2]] for text in parts]  # every other part is a special token
         if len(self.known) > self.remembered:
             self.known.clear()
-        self._learn(distinct - self.known.keys())
-        return [
-            np.array(self.full.encode(text, add_special_tokens=False).ids, "<i4")
-            if found is None
-            else np.frombuffer(b"".join(map(self.known.__getitem__, found)), "<i4")
-            for text, found in zip(texts, split)
-        ]
+        distinct = {w for text in words for part in text for w in set(part[1:])}
+        self._learn([w for w in distinct if w not in self.known])
+        firsts = iter(self._merge([part[0] for text in words for part in text]))
+        coded = iter(zip(parts, words))
+        return [np.frombuffer(self._join(*next(coded), firsts), "<i4") if usual else np.array(self.library(text), "<i4") for text, usual in zip(texts, settled)]
+
+    def _join(self, parts: list[str], words: list[list[str]], firsts: Iterator[bytes]) -> bytes:
+        out = []
+        for i, part in enumerate(words):
+            if i:
+                out.append(np.array([self.special[parts[2 * i - 1]]], "<i4").tobytes())
+            out.append(next(firsts))
+            out.extend(map(self.known.__getitem__, part[1:]))
+        return b"".join(out)
 
 
 def _groups(texts: list[str]) -> Iterator[list[str]]:
@@ -136,11 +132,11 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 65_5
     """
     ship_to_workers("eventlake.llm.vocabulary", "eventlake.llm.lexicon", "eventlake.llm.bpe")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    merge, find = _merger(tokenizer_path), regex.compile(PIECE_PATTERN).findall
-    words = {piece.encode() for word in frequent_words(source, lexicon_words) for piece in find(f" {word}")}
+    merging = merging_encoder(tokenizer_path)
+    entries = {f" {w}".encode(): merging.encode_ordinary(f" {w}") for w in frequent_words(source, lexicon_words)}
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     file = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
-    np.save(file, build_lexicon({w: merge(w) for w in words}))
+    np.save(file, build_lexicon(entries))
     docs.sparkSession.sparkContext.addFile(file)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

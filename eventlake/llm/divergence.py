@@ -74,8 +74,8 @@ def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
             "hashes": hashes,
             "lines": lines,
             # each step takes a class of characters away; what is missing afterwards is its count
-            "no_lower": F.regexp_replace("text", r"[\p{Ll}\p{Lo}]+", ""),
-            "usual": F.filter("words", lambda w: F.array_contains("common", w)),
+            "no_lower": F.regexp_replace(F.regexp_replace("text", "[a-z]+", ""), r"[\p{Ll}\p{Lo}]+", ""),
+            "usage": F.transform("common", lambda c: F.col("n_words") - F.size(F.array_remove("words", c))),
         }
     )
     rows = rows.withColumns({"places": places, "no_space": F.regexp_replace("no_lower", SPACE + "+", "")})
@@ -84,7 +84,7 @@ def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
     rows = rows.withColumn("n_symbols", F.length("no_digit") - F.length(F.regexp_replace("no_digit", SYMBOLS + "+", "")))
     steps = ["text", "no_lower", "no_space", "no_letter", "no_digit"]
     classes = [F.length(a) - F.length(b) for a, b in zip(steps, steps[1:])] + [F.col("n_symbols"), F.length("no_digit") - F.col("n_symbols")]
-    counts = F.transform("common", lambda c: F.size("usual") - F.size(F.array_remove("usual", c)))
+    others = F.col("n_words") - F.aggregate("usage", F.lit(0), lambda a, n: a + n)
     return rows.select(
         "doc_id",
         "lang",
@@ -94,7 +94,7 @@ def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated.cast("long").alias("n_repeat_words"),
         F.array(*[c.cast("double") for c in classes]).alias("classes"),
-        F.concat(counts, F.array(F.col("n_words") - F.size("usual"))).cast("array<double>").alias("usage"),
+        F.concat("usage", F.array(others)).cast("array<double>").alias("usage"),
     )
 
 

@@ -16,26 +16,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.vocabulary import PIECE_PATTERN, is_settled, read_vocabulary
+from eventlake.llm.vocabulary import is_settled, library_encoder, merging_encoder
 from eventlake.session import materialize, ship_to_workers
 
 
 def token_encoder(path: str) -> Callable[[str], np.ndarray]:
     """Ids as the ``tokenizers`` library gives them for the byte-level BPE file at ``path``."""
-    import tiktoken
-    import tokenizers
-
-    tokens, special = read_vocabulary(path)
-    fast = tiktoken.Encoding("packing", pat_str=PIECE_PATTERN, mergeable_ranks=tokens, special_tokens=special)
-    full = tokenizers.Tokenizer.from_file(path)
-    full.no_truncation()
-    full.no_padding()
-    allowed = set(special)
+    fast, full = merging_encoder(path), library_encoder(path)
 
     def encode(text: str) -> np.ndarray:
-        if len(text) < 1_000_000 and is_settled(text):
-            return np.array(fast.encode(text, allowed_special=allowed), dtype="<u4")
-        return np.array(full.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(fast.encode(text, allowed_special="all") if is_settled(text) else full(text), dtype="<u4")
 
     return encode
 

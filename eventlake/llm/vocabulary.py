@@ -8,9 +8,6 @@ import re
 # Splits a text into the pieces that are merged one by one.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The same for texts of ASCII characters only, in the form that Python's own engine runs fastest.
-ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
-
 # Blocks whose characters have had the same class (letter, number, space) in every
 # Unicode version that current libraries carry.  Texts with others go to the
 # ``tokenizers`` library itself, whose tables decide how they are split.
@@ -41,3 +38,21 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
         bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special
     }
     return tokens, special
+
+
+def merging_encoder(path: str):
+    """A ``tiktoken`` encoding with the merges and special tokens of a vocabulary file."""
+    import tiktoken
+
+    tokens, special = read_vocabulary(path)
+    return tiktoken.Encoding("corpus", pat_str=PIECE_PATTERN, mergeable_ranks=tokens, special_tokens=special)
+
+
+def library_encoder(path: str):
+    """The ``tokenizers`` library's own encoder, without truncation or padding."""
+    import tokenizers
+
+    full = tokenizers.Tokenizer.from_file(path)
+    full.no_truncation()
+    full.no_padding()
+    return lambda text: full.encode(text, add_special_tokens=False).ids

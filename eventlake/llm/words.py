@@ -40,7 +40,7 @@ class WordTable:
         self.table: np.ndarray | None = None
 
     def rows(self, words: list[str]) -> np.ndarray:
-        new = set(words) - self.index.keys()
+        new = {w for w in set(words) if w not in self.index}
         if new and len(self.index) + len(new) > self.limit:
             self.index.clear()
             new = set(words)
