@@ -15,9 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventlake.llm.lexicon import LONGEST, Lexicon, build_lexicon
 from eventlake.llm.vocabulary import is_settled, library_encoder, merging_encoder, read_vocabulary
@@ -139,15 +141,19 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 65_5
     np.save(file, build_lexicon(entries))
     docs.sparkSession.sparkContext.addFile(file)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_path, SparkFiles.get(name))
         for batch in batches:
             at = 0
-            for group in _groups([t or "" for t in batch["text"]]):
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[at : at + len(group)].to_numpy(), "ids": encoder.encode(group)})
+            for group in _groups([t or "" for t in batch.column("text").to_pylist()]):
+                ids = encoder.encode(group)
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum([len(i) for i in ids])]), pa.int32()), pa.array(np.concatenate(ids), pa.int32())
+                )
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(group)), lists], ["doc_id", "ids"])
                 at += len(group)
 
-    return source.mapInPandas(encode, "doc_id long, ids array<int>")
+    return source.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -157,14 +163,17 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     ship_to_workers("eventlake.llm.vocabulary", "eventlake.llm.bpe", "eventlake.llm.lexicon")
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, special = read_vocabulary(tokenizer_path)
         data = {i: b for b, i in tokens.items()} | {i: s.encode() for s, i in special.items()}
         for batch in batches:
-            yield pd.Series(
-                [None if ids is None else b"".join(map(data.__getitem__, ids.tolist())).decode("utf-8", "replace") for ids in batch],
-                dtype=object,
-            )
-
-    return encoded.withColumn("decoded", decode("ids"))
+            lists = batch.column("ids")
+            ids, starts = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy().tolist()
+            texts = [
+                b"".join(map(data.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace") if there else None
+                for a, b, there in zip(starts, starts[1:], lists.is_valid().to_pylist())
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
+    kept = encoded.drop("decoded")
+    return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField("decoded", StringType())]))
