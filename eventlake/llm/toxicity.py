@@ -127,6 +127,16 @@ def _class_ratios(grams: DataFrame) -> DataFrame:
     return seen.union(new.select(F.concat(F.lit(CONTEXT), "context"), "ratio", "n"))
 
 
+def marked_texts(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts of documents that ``labelled(doc_id, toxic)`` marks, and one mark per document.
+
+    A document marked more than once counts as toxic if any mark says so.  Texts meet their
+    marks in a shuffle at any size, since marks grow with the documents.
+    """
+    marks = labelled.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return docs.select("doc_id", "text").join(marks.hint("shuffle_hash"), "doc_id"), marks
+
+
 def train_class_models(labelled: DataFrame) -> np.ndarray:
     """Count both classes of ``labelled(text, toxic)`` and return the finished table of log ratios.
 
@@ -231,8 +241,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     mark, or for documents that ``docs`` lacks, teach nothing.  A document marked
     more than once counts as toxic if any mark says so.
     """
-    marks = labelled.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    table = train_class_models(docs.select("doc_id", "text").join(marks, "doc_id"))
+    texts, marks = marked_texts(docs, labelled)
+    table = train_class_models(texts)
     measured = materialize(measure_texts(docs.select("doc_id", "text"), table).drop("text"))
     weights = fit_score(measured.join(marks, "doc_id"))
     return measured.select("doc_id", toxicity_score(weights).alias("toxicity"))
