@@ -26,9 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity is 0.7 or more."""
-    marks = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").filter("toxic is not null")
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    table = toxicity.train_class_models(docs.select("doc_id", "text").join(marks, "doc_id"))
+    texts, marks = toxicity.marked_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic"))
+    table = toxicity.train_class_models(texts)
     measured = toxicity.measure_texts(docs, table)
     weights = toxicity.fit_score(materialize(measured.select("doc_id", "whole", "peak")).join(marks, "doc_id"))
     return measured.filter(toxicity.toxicity_score(weights) < 0.7).select(COLUMNS)
