@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity is 0.7 or more."""
     texts, marks = toxicity.marked_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic"))
     table = toxicity.train_class_models(texts)
-    measured = toxicity.measure_texts(docs, table)
-    weights = toxicity.fit_score(materialize(measured.select("doc_id", "whole", "peak")).join(marks, "doc_id"))
+    measured = materialize(toxicity.measure_texts(docs, table))  # with its texts, which are costlier to score than to write
+    weights = toxicity.fit_score(measured.select("doc_id", "whole", "peak").join(marks, "doc_id"))
     return measured.filter(toxicity.toxicity_score(weights) < 0.7).select(COLUMNS)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from eventlake.llm.lexicon import LONGEST, Lexicon, build_lexicon
 from eventlake.llm.vocabulary import is_settled, library_encoder, merging_encoder, read_vocabulary
+from eventlake.llm.words import send_small_batches
 from eventlake.session import ship_to_workers
 
 GROUP_CHARS = 1_000_000  # text handled at once in a task
@@ -133,6 +134,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 65_5
     megabytes at most, and is sent to every executor as a file.
     """
     ship_to_workers("eventlake.llm.vocabulary", "eventlake.llm.lexicon", "eventlake.llm.bpe")
+    send_small_batches(docs.sparkSession)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     merging = merging_encoder(tokenizer_path)
     entries = {f" {w}".encode(): merging.encode_ordinary(f" {w}") for w in frequent_words(source, lexicon_words)}

@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.words import WordTable, grouped_rows
-from eventlake.session import materialize, ship_to_workers
+from eventlake.llm.words import WordTable, grouped_rows, send_small_batches
+from eventlake.session import ship_to_workers
 
 # Families of closely related languages, by language code.  Others stand alone.
 FAMILIES = {
@@ -141,6 +141,7 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 2_000) -> Langu
     a language are not used.
     """
     ship_to_workers("eventlake.llm.words", "eventlake.llm.language_id")
+    send_small_batches(labelled.sparkSession)
     known = labelled.filter("lang is not null")
     langs = known.select("lang").distinct().count()
     each = max(5, sample_rows // max(langs, 1))
@@ -165,6 +166,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that was trained on no rows.  Each row is judged by itself, so repeated rows agree.
     """
     ship_to_workers("eventlake.llm.words", "eventlake.llm.language_id")
+    send_small_batches(docs.sparkSession)
     found = "lang_pred string, lang_score double"
 
     @F.pandas_udf(found)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_groups
-from eventlake.llm.words import WordMemo
+from eventlake.llm.words import WordMemo, send_small_batches
 from eventlake.session import bounded_broadcast, materialize, ship_to_workers
 
 ROOMY_NODE = 8  # texts under a node that may match on a prefix one step shorter
@@ -225,6 +225,7 @@ def near_duplicates(
     Other columns of ``docs`` are not looked at.
     """
     ship_to_workers("eventlake.llm.words", "eventlake.llm.ngram_join")
+    send_small_batches(docs.sparkSession)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     depth = prefix_depth(threshold, trees, target_recall)
     signed = materialize(_signatures(source, shingle_words, trees, depth))

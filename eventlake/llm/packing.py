@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.vocabulary import is_settled, library_encoder, merging_encoder
+from eventlake.llm.words import send_small_batches
 from eventlake.session import materialize, ship_to_workers
 
 
@@ -64,6 +65,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 1024, end
     ``docs`` are left out.
     """
     ship_to_workers("eventlake.llm.vocabulary", "eventlake.llm.packing")
+    send_small_batches(docs.sparkSession)
     encoded = materialize(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(
             _encode_partitions(tokenizer_path, end_id), "doc_id long, ids binary, tokens long, part int, part_start long"

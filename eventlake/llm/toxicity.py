@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.words import WordTable, grouped_rows
+from eventlake.llm.words import WordTable, grouped_rows, send_small_batches
 from eventlake.session import materialize, ship_to_workers
 
 ORDER = 4  # letters of an n-gram: three of context and the one to predict
@@ -144,6 +144,7 @@ def train_class_models(labelled: DataFrame) -> np.ndarray:
     holds; n-grams that share a place share their count-weighted ratio.
     """
     ship_to_workers("eventlake.llm.words", "eventlake.llm.toxicity")
+    send_small_batches(labelled.sparkSession)
     counted = labelled.select(F.col("text").cast("string").alias("text"), (F.col("toxic") > 0).cast("int").alias("toxic"))
     grams = materialize(
         counted.filter("toxic is not null")
@@ -189,6 +190,7 @@ def measure_texts(docs: DataFrame, table: np.ndarray) -> DataFrame:
     A null text, an empty one and one without words have evidence 0.
     """
     ship_to_workers("eventlake.llm.words", "eventlake.llm.toxicity")
+    send_small_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("whole double, peak double")

@@ -11,10 +11,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 GROUP_WORDS = 200_000  # words of several texts that are looked up at once
 
 
+def send_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let tasks hold few texts at once: texts can be long, and Spark counts batches in rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 class WordMemo(dict):
     """``memo[word]`` is ``compute(word)``, remembered for short words."""
 
@@ -34,7 +40,7 @@ class WordMemo(dict):
 class WordTable:
     """Rows of numbers per word; ``score`` computes those of many new words together."""
 
-    def __init__(self, score: Callable[[list[str]], np.ndarray], limit: int = 400_000):
+    def __init__(self, score: Callable[[list[str]], np.ndarray], limit: int = 250_000):
         self.score, self.limit = score, limit
         self.index: dict[str, int] = {}
         self.table: np.ndarray | None = None
