@@ -122,8 +122,16 @@ def _groups(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 65_536) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs(doc_id, text)``.
+def _decoder(tokenizer_path: str):
+    tokens, special = read_vocabulary(tokenizer_path)
+    data = {i: b for b, i in tokens.items()} | {i: s.encode() for s, i in special.items()}
+    return lambda ids: b"".join(map(data.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 65_536, decode: bool = False) -> DataFrame:
+    """``doc_id, ids`` for every row of ``docs(doc_id, text)``, and ``decoded`` if asked for.
+
+    ``decoded`` is what ``decode_ids`` makes of the ids, made in the same pass.
 
     ``ids`` are those of the ``tokenizers`` library without added special tokens;
     strings of special tokens inside a text become those tokens.  Null texts count
@@ -145,6 +153,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 65_5
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_path, SparkFiles.get(name))
+        text_of = _decoder(tokenizer_path)
         for batch in batches:
             at = 0
             for group in _groups([t or "" for t in batch.column("text").to_pylist()]):
@@ -152,10 +161,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 65_5
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum([len(i) for i in ids])]), pa.int32()), pa.array(np.concatenate(ids), pa.int32())
                 )
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(group)), lists], ["doc_id", "ids"])
+                columns = {"doc_id": batch.column("doc_id").slice(at, len(group)), "ids": lists}
+                if decode:
+                    columns["decoded"] = pa.array(map(text_of, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
                 at += len(group)
 
-    return source.mapInArrow(encode, "doc_id long, ids array<int>")
+    return source.mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * decode)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -166,13 +178,12 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     ship_to_workers("eventlake.llm.vocabulary", "eventlake.llm.bpe", "eventlake.llm.lexicon")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, special = read_vocabulary(tokenizer_path)
-        data = {i: b for b, i in tokens.items()} | {i: s.encode() for s, i in special.items()}
+        text_of = _decoder(tokenizer_path)
         for batch in batches:
             lists = batch.column("ids")
             ids, starts = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy().tolist()
             texts = [
-                b"".join(map(data.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace") if there else None
+                text_of(ids[a:b]) if there else None
                 for a, b, there in zip(starts, starts[1:], lists.is_valid().to_pylist())
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])

@@ -86,8 +86,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    encoded = bpe.encode_texts(_table(spark, data_dir, "documents"), _vocabulary())
-    return bpe.decode_ids(encoded, _vocabulary()).select(
+    return bpe.encode_texts(_table(spark, data_dir, "documents"), _vocabulary(), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),

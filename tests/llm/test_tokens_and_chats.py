@@ -39,6 +39,8 @@ def test_encoding_agrees_with_the_library(docs, vocabulary, expected):
     assert len(rows) == len(TEXTS) + 1
     for r in rows:
         assert r.ids == expected[r.doc_id] and r.decoded == (TEXTS[r.doc_id] or "")
+    together = encode_texts(docs, vocabulary, decode=True).collect()
+    assert sorted((r.doc_id, r.decoded) for r in together) == sorted((r.doc_id, r.decoded) for r in rows)
     assert encode_texts(docs.filter("false"), vocabulary).count() == 0
 
 
