@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from eventlake.llm.lexicon import LONGEST, Lexicon, build_lexicon
 from eventlake.llm.vocabulary import is_settled, library_encoder, merging_encoder, read_vocabulary
 from eventlake.llm.words import send_small_batches
-from eventlake.session import ship_to_workers
+from eventlake.session import materialize, ship_to_workers
 
 GROUP_CHARS = 1_000_000  # text handled at once in a task
 _SPACE = re.compile(r" (?=\S)")
@@ -42,16 +42,25 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The ``limit`` most frequent words of all texts that fit the lexicon; ties in word order."""
+    """Up to ``limit`` of the most frequent words of all texts that fit the lexicon.
+
+    Words are taken in classes of nearly equal frequency while a class fits, so no task
+    sends more than its share of the result.
+    """
     counted = docs.select("text").mapInPandas(_count_words, "word string, n long")
-    top = (
+    words = materialize(
         counted.filter(F.octet_length("word") < LONGEST)
         .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(limit)
+        .agg(F.floor(100 * F.log(F.sum("n"))).alias("frequency"))
     )
-    return [r.word for r in top.collect()]
+    sizes = sorted(((r.frequency, r["count"]) for r in words.groupBy("frequency").count().collect()), reverse=True)
+    taken, lowest = 0, None
+    for frequency, size in sizes:
+        taken += size
+        if taken > limit:
+            break
+        lowest = frequency
+    return [] if lowest is None else sorted(r.word for r in words.filter(F.col("frequency") >= lowest).select("word").collect())
 
 
 class Encoder:

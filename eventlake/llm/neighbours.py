@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.llm.words import hashed_sample
 from eventlake.session import materialize, ship_to_workers
 
 BLOCK_ROWS = 4096  # vectors of each side that one comparison holds
@@ -133,9 +134,7 @@ def train_router(vectors: DataFrame, rows: int, target_recall: float) -> tuple[R
     if parts == 1:
         return None, 1, 1
     wanted = min(512 * parts, LARGEST_SAMPLE)
-    share = int(min(1.0, 1.2 * wanted / rows) * 2**32)  # thins the table out before it is ordered
-    sample = vectors.filter(F.pmod(F.xxhash64("vec_id"), F.lit(2**32)) < share)
-    sample = sample.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("embedding").toPandas()
+    sample = hashed_sample(vectors, "vec_id", wanted).select("embedding").toPandas()
     x = np.stack(sample["embedding"].to_list()).astype(np.float64)
     graph = _neighbour_graph(x, min(LINKS, len(x) - 1))
     part = partition_graph(x, graph, parts)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.words import WordTable, grouped_rows, send_small_batches
+from eventlake.llm.words import WordTable, grouped_rows, hashed_sample, send_small_batches
 from eventlake.session import materialize, ship_to_workers
 
 ORDER = 4  # letters of an n-gram: three of context and the one to predict
@@ -212,10 +212,8 @@ def fit_score(measured: DataFrame, sample_rows: int = 20_000) -> tuple[float, fl
     Without a toxic and an ordinary row every text scores 0.
     """
     rows = (
-        measured.filter("toxic is not null")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        hashed_sample(measured.filter("toxic is not null"), "doc_id", sample_rows)
         .select("whole", "peak", (F.col("toxic") > 0).cast("double"))
-        .limit(sample_rows)
         .toPandas()
         .to_numpy(dtype=np.float64)
     )

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 GROUP_WORDS = 200_000  # words of several texts that are looked up at once
 
@@ -21,6 +22,16 @@ def send_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, those with the smallest hashes of ``key``; the same ones every time.
+
+    The table is thinned out before it is ordered, so tasks do not each send ``size`` rows.
+    """
+    share = int(min(1.0, 1.2 * size / max(rows.count(), 1)) * 2**32)
+    hashed = F.pmod(F.xxhash64(key), F.lit(2**32))
+    return rows.filter(hashed < share).orderBy(hashed, key).limit(size)
+
+
 class WordMemo(dict):
     """``memo[word]`` is ``compute(word)``, remembered for short words."""
 
