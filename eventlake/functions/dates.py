@@ -150,7 +150,10 @@ def iso_instant_utc(text: Column) -> Column:
     Accepts a date alone, or a date with hours, minutes, optional seconds and
     fractions, and ``Z`` or an offset.  Other text gives null.
     """
-    return let(F.trim(text), lambda t: let(_instant_parts(t), _instant_from_parts))
+    whole = let(F.trim(text), lambda t: let(_instant_parts(t), _instant_from_parts))
+    fraction = F.regexp_extract(text, r":\d{2}:\d{2}[.,](\d{1,6})", 1)
+    seconds = F.concat(F.lit("0."), fraction).try_cast("decimal(18,6)")
+    return F.when(fraction == "", whole).otherwise(whole + F.make_dt_interval(secs=seconds))
 
 
 def _local_text(t: Column, time_zone: Column) -> Column:

@@ -24,7 +24,7 @@ def resolve(base: Column, href: Column) -> Column:
     scheme = F.regexp_extract(base, r"^([a-zA-Z][a-zA-Z0-9+.\-]*):", 1)
     without_fragment = F.regexp_replace(base, r"#.*$", "")
     without_query = F.regexp_replace(without_fragment, r"\?.*$", "")
-    path_part = F.substring(without_query, F.length(origin(base)) + 1, 1 << 20)
+    path_part = F.substring(without_query, F.length(origin(base)) + 1, F.length(without_query))
     directory = F.when(path_part.contains("/"), F.regexp_replace(without_query, r"[^/]*$", "")).otherwise(
         F.concat(origin(base), F.lit("/"))
     )

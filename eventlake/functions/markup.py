@@ -144,6 +144,11 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.pending.append(data)
 
+    def handle_comment(self, data):  # like a declaration, not text, but it parts the text around it
+        self._flush()
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
     def close(self):
         super().close()
         self._flush()
@@ -205,6 +210,11 @@ class _TextCollector(HTMLParser):
     def handle_data(self, data):
         self.pending.append(data)
 
+    def handle_comment(self, data):  # like a declaration, not text, but it parts the text around it
+        self._flush()
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
     def close(self):
         super().close()
         self._flush()

@@ -216,11 +216,12 @@ VERSION_TYPE = (
 )
 
 
-def initial_state(stored_typed: DataFrame, catalog_paths: list[str]) -> DataFrame:
-    """Starting state of each named catalog: the stored rows, not yet touched by any run."""
-    paths = F.array(*[F.lit(p) for p in catalog_paths]) if catalog_paths else F.array().cast("array<string>")
-    return stored_typed.select(
-        F.explode(paths).alias("catalog_path"),
+def initial_state(stored_typed: DataFrame, catalogs: DataFrame | list[str]) -> DataFrame:
+    """Starting state of each catalog in ``catalogs(catalog_path)``: the stored rows, not yet touched by any run."""
+    if isinstance(catalogs, list):
+        catalogs = stored_typed.sparkSession.createDataFrame([(p,) for p in catalogs], "catalog_path string")
+    return stored_typed.crossJoin(catalogs.select("catalog_path").distinct()).select(
+        "catalog_path",
         *CATALOG_COLUMNS,
         F.lit(None).cast(VERSION_TYPE).alias("_version"),
         F.lit(True).alias("_stored"),
@@ -234,7 +235,7 @@ def _fold_rows(state: DataFrame, newest: DataFrame) -> DataFrame:
     n = newest.alias("n")
     j = s.join(n, (F.col("s.catalog_path") == F.col("n.catalog_path")) & (F.col("s.id") == F.col("n.id")), "full_outer")
     in_s, in_n = F.col("s.id").isNotNull(), F.col("n.id").isNotNull()
-    take_new = in_n & (~in_s | F.col("s._version").isNull() | (F.col("n._version") > F.col("s._version")))
+    take_new = in_n & (~in_s | F.col("s._version").isNull() | (F.col("n._version") >= F.col("s._version")))
     out = []
     out.append(F.coalesce(F.col("s.catalog_path"), F.col("n.catalog_path")).alias("catalog_path"))
     out.append(F.coalesce(F.col("s.id"), F.col("n.id")).alias("id"))
@@ -263,9 +264,6 @@ def _backfill_untouched(state: DataFrame, backfill_catalogs: DataFrame) -> DataF
     return marked.filter(~F.col("_needs")).select(*cols).unionByName(todo.select(*cols))
 
 
-MAX_TOUCHED_MONTHS = 10_000
-
-
 def fold_batch(state: DataFrame, newest: DataFrame, backfill_catalogs: DataFrame, by_month: bool = False) -> DataFrame:
     """Fold the newest batch rows into a catalog state.
 
@@ -279,31 +277,26 @@ def fold_batch(state: DataFrame, newest: DataFrame, backfill_catalogs: DataFrame
     With ``by_month``, only the state's rows in start months present in the
     batch take part in the join; an id contains its start day, so a row never
     changes month, and the other months pass through without a shuffle.
-    (The month list is a short, size-checked list: one entry per month.)
     """
     if by_month:
         month = F.substring(F.col("start_datetime"), 1, 7)
-        rows = newest.select(month.alias("m")).distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
-        months = [r[0] for r in rows]
-        if len(months) <= MAX_TOUCHED_MONTHS:
-            touched = F.coalesce(month.isin(months), F.lit(False))
-            folded = _fold_rows(state.filter(touched), newest).unionByName(state.filter(~touched))
-            return _backfill_untouched(folded, backfill_catalogs)
+        months = newest.select(month.alias("_month")).distinct()
+        same_month = month == F.col("_month")
+        folded = _fold_rows(state.join(months, same_month, "left_semi"), newest)
+        return _backfill_untouched(folded.unionByName(state.join(months, same_month, "left_anti")), backfill_catalogs)
     return _backfill_untouched(_fold_rows(state, newest), backfill_catalogs)
 
 
-def catalog_paths_of(runs: DataFrame, limit: int = 10_000) -> list[str]:
-    """Distinct catalog paths of completed runs (a short list; more than ``limit`` is an error)."""
-    rows = runs.filter(F.col("completed_at").isNotNull()).select("catalog_path").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} catalog paths")
+def catalog_paths_of(runs: DataFrame) -> list[str]:
+    """Distinct catalog paths of completed runs, each of which becomes a written snapshot of its own."""
+    rows = runs.filter(F.col("completed_at").isNotNull()).select("catalog_path").distinct().collect()
     return sorted(r[0] for r in rows)
 
 
 def replay_runs(stored: DataFrame, runs: DataFrame, listings: DataFrame) -> DataFrame:
     """Every catalog named by completed runs, rebuilt from the stored catalog and all of its runs' listings."""
     completed = runs.filter(F.col("completed_at").isNotNull())
-    state = initial_state(typed_catalog(stored), catalog_paths_of(runs))
+    state = initial_state(typed_catalog(stored), completed)
     batch = versioned_batch(listings, completed)
     return fold_batch(state, newest_per_id(batch), batch.select("catalog_path"))
 

@@ -17,9 +17,8 @@ from eventlake.functions.text import WS, clean_all
 from eventlake.operators.feeds_json import PAYLOAD_COLUMNS, as_normalized, list_payloads_of
 from eventlake.sources.payloads import BLOCK_PAGE_MARKERS
 
-# A bullet: "* [label](url)" whose url is on the calendar's host; a label may span lines.
-BULLET_HEAD = r"(?sU)\*" + WS + r"+\[(.*?)\]\((https?://"
-BULLET_TAIL = r"/[^)]*)\)"
+# A bullet: "* [label](url)"; a label may span lines.
+BULLET = r"(?sU)\*" + WS + r"+\[(.*?)\]\(([^)]*)\)"
 # A cleaned label: "title h:mm am/pm - h:mm am/pm".
 TIMED_LABEL = r"(?isU)^(.*?)" + WS + r"+(\d{1,2}:\d{2}" + WS + r"*[ap]m)" + WS + r"*-" + WS + r"*(\d{1,2}:\d{2}" + WS + r"*[ap]m)$"
 CLOCK = r"(?i)^(\d{1,2}):(\d{2})\s*([ap])m$"
@@ -52,14 +51,17 @@ def agenda_bullets(payloads: DataFrame, runs: DataFrame) -> DataFrame:
         blocked = blocked | F.coalesce(F.col("body").contains(marker), F.lit(False))
     p = p.filter(~blocked & F.col("link_host").isNotNull())
     p = p.join(runs.select("run_id", "started_at"), "run_id", "inner")
-    pattern = F.concat(F.lit(BULLET_HEAD), F.lit(r"\Q"), F.col("link_host"), F.lit(r"\E"), F.lit(BULLET_TAIL))
-    p = p.withColumn("_labels", F.regexp_extract_all(F.col("body"), pattern, F.lit(1)))
-    p = p.withColumn("_urls", F.regexp_extract_all(F.col("body"), pattern, F.lit(2)))
+    p = p.withColumn("_labels", F.regexp_extract_all(F.col("body"), F.lit(BULLET), F.lit(1)))
+    p = p.withColumn("_urls", F.regexp_extract_all(F.col("body"), F.lit(BULLET), F.lit(2)))
+    own_host = lambda url: url.startswith(F.concat(F.lit("https://"), F.col("link_host"), F.lit("/"))) | url.startswith(
+        F.concat(F.lit("http://"), F.col("link_host"), F.lit("/"))
+    )
     p = p.withColumn("_clean", clean_all(F.col("_labels")))
     pairs = F.arrays_zip(F.col("_clean").alias("label"), F.col("_urls").alias("url"))
     timed = F.filter(
         pairs,
-        lambda x: x["label"].rlike(TIMED_LABEL)
+        lambda x: own_host(x["url"])
+        & x["label"].rlike(TIMED_LABEL)
         & _minutes_of_day(F.regexp_extract(x["label"], TIMED_LABEL, 2)).isNotNull()
         & _minutes_of_day(F.regexp_extract(x["label"], TIMED_LABEL, 3)).isNotNull(),
     )

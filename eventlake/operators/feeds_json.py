@@ -303,7 +303,7 @@ def normalize_presence(payloads: DataFrame, runs: DataFrame) -> DataFrame:
         to_local_text(first_nonempty_string("startDateTimeUtc", "start"), F.col("time_zone")).alias("start_datetime"),
         to_local_text(first_nonempty_string("endDateTimeUtc", "end"), F.col("time_zone")).alias("end_datetime"),
         clean_or_null(s("location")).alias("location"),
-        F.concat_ws(", ", non_empty(clean(s("organizationName"))), F.array_join(F.filter(clean_all(tags), lambda x: x != ""), ", ")).alias("_cat"),
+        join_non_empty([clean(s("organizationName")), F.array_join(F.filter(clean_all(tags), lambda x: x != ""), ", ")]).alias("category"),
         strip_markup(s("description")).alias("description"),
         F.when(
             jsonv.truthy(uri),
@@ -316,7 +316,7 @@ def normalize_presence(payloads: DataFrame, runs: DataFrame) -> DataFrame:
         F.when(registers, F.lit(REGISTRATION_ACCESS[1])).alias("decl_access_type"),
         F.when(registers, F.lit(REGISTRATION_ACCESS[2])).alias("decl_joinability"),
     )
-    out = out.withColumn("category", non_empty(F.col("_cat"))).withColumn("raw_title", F.col("title"))
+    out = out.withColumn("raw_title", F.col("title"))
     out = out.withColumn("drop_reason", drop_reason(F.col("title"), F.col("start_datetime")))
     return as_normalized(out)
 
@@ -347,7 +347,7 @@ def grid_items(envelopes: DataFrame) -> DataFrame:
     items = g.select(*keep, F.posexplode(flat).alias("item_pos", "item")).filter(jsonv.is_object(F.col("item")))
     items = items.withColumn("title", clean(s("title"))).withColumn("item_id", clean(s("itemID")))
     eligible = (F.col("title") != "") & (F.col("item_id") != "")
-    w = Window.partitionBy("payload_id", "item_id").orderBy("item_pos")
+    w = Window.partitionBy("payload_id", "item_id", "_eligible").orderBy("item_pos")
     items = items.withColumn("_eligible", eligible)
     items = items.withColumn(
         "first", F.when(F.col("_eligible"), F.row_number().over(w) == 1).otherwise(F.lit(False))

@@ -7,6 +7,7 @@ declared-vs-inferred metadata → detail-page enrichment → content key``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -38,30 +39,22 @@ from eventlake.sources.tables import Tables
 class CrawlPlan:
     """Lazily built DataFrames of one data folder's crawl, shared by the queries."""
 
-    # Up to this many run ids are pushed to the Parquet scans as an IN filter.
-    PUSHED_RUN_IDS = 10_000
-
     def __init__(self, tables: Tables, only_runs: DataFrame | None = None) -> None:
         """``only_runs`` (a DataFrame with ``run_id``) limits the plan to those runs' payloads.
 
-        When the runs are few (a streaming micro-batch, say), their ids are
-        pushed down to the scans so row groups of other runs are skipped;
-        otherwise the tables are semi-joined with the runs.
+        The tables are semi-joined with the runs; the smallest and largest run id
+        are pushed down to the scans, so row groups outside that range are skipped.
         """
         self.tables = tables
         self.only_runs = None if only_runs is None else only_runs.select("run_id").distinct()
-        self.run_ids: list[int] | None = None
         if self.only_runs is not None:
-            ids = [r[0] for r in self.only_runs.limit(self.PUSHED_RUN_IDS + 1).collect()]
-            if len(ids) <= self.PUSHED_RUN_IDS:
-                self.run_ids = ids
+            self.first_run, self.last_run = self.only_runs.agg(F.min("run_id"), F.max("run_id")).first()
 
     def _limit(self, df: DataFrame) -> DataFrame:
         if self.only_runs is None:
             return df
-        if self.run_ids is not None:
-            return df.filter(F.col("run_id").isin(self.run_ids))
-        return df.join(self.only_runs, "run_id", "left_semi")
+        in_range = df.filter(F.col("run_id").between(F.lit(self.first_run), F.lit(self.last_run)))
+        return in_range.join(self.only_runs, "run_id", "left_semi")
 
     # -- inputs ---------------------------------------------------------------
     @property
@@ -110,8 +103,21 @@ class CrawlPlan:
         The ten plans are independent and wide, so they are built (analyzed)
         on a few driver threads at once; nothing runs until they are used.
         """
-        p, runs, env = self.payloads, self.runs, self.envelopes
-        builders = {
+        builders = self._format_jobs(self.payloads, self.envelopes)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            futures = {name: pool.submit(build) for name, build in builders.items()}
+            return {name: future.result() for name, future in futures.items()}
+
+    def normalized_format(self, parser: str) -> DataFrame:
+        """Listings of one format alone: only its sources' payloads are read, and no others' job runs."""
+        sources = self.sources.filter(F.col("parser") == parser)
+        own = self._limit(self.tables.crawl_payloads).join(F.broadcast(sources.select("source_name")), "source_name", "left_semi")
+        p = with_registry(distinct_payloads(own), sources)
+        return split_dropped(self._format_jobs(p, unwrap_envelopes(p))[parser]())[0]
+
+    def _format_jobs(self, p: DataFrame, env: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+        runs = self.runs
+        return {
             "revize_json": lambda: feeds_json.normalize_revize(p),
             "tribe_events_api": lambda: feeds_json.normalize_tribe(p),
             "calendar_25live": lambda: feeds_json.normalize_25live(p),
@@ -123,9 +129,6 @@ class CrawlPlan:
             "generic_jsonld": lambda: feeds_html.normalize_jsonld(p),
             "webtrac_reader": lambda: feeds_agenda.normalize_markdown_agenda(p, runs),
         }
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            futures = {name: pool.submit(build) for name, build in builders.items()}
-            return {name: future.result() for name, future in futures.items()}
 
     @cached_property
     def candidates(self) -> DataFrame:

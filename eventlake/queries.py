@@ -170,7 +170,7 @@ UNION_COLUMNS = [
 
 
 def _normalized(spark: SparkSession, data_dir: str, parser: str, columns: list[str]) -> DataFrame:
-    rows = _plan(spark, data_dir).normalized.filter(F.col("parser") == parser)
+    rows = CrawlPlan(_tables(spark, data_dir)).normalized_format(parser)
     declared = {c: F.col(f"decl_{c}").alias(c) for c in cls.DECLARED_FIELDS}
     return rows.select(*[declared.get(c, F.col(c)) for c in columns])
 
@@ -485,9 +485,9 @@ def crawl_run_to_catalog(spark: SparkSession, data_dir: str, run_id: int | None
     Defaults to the earliest completed run.  An empty batch leaves the catalog
     unchanged (no backfill, no write).
     """
-    plan = _plan(spark, data_dir)
-    run = _run_by_id(plan.runs, run_id)
-    listings = plan.crawl_listings.join(run.select("run_id"), "run_id", "left_semi")
+    tables = _tables(spark, data_dir)
+    run = _run_by_id(tables.crawl_runs, run_id)
+    listings = CrawlPlan(tables, only_runs=run).crawl_listings
     stored = _typed_stored(spark, data_dir)
     if listings.isEmpty():
         return stored
@@ -500,9 +500,9 @@ def crawl_run_to_catalog(spark: SparkSession, data_dir: str, run_id: int | None
 
 def merge_catalog(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """One run's deduplicated batch upserted into the stored catalog (no backfill), with insert/update flags."""
-    plan = _plan(spark, data_dir)
-    run = _run_by_id(plan.runs, run_id)
-    listings = plan.crawl_listings.join(run.select("run_id"), "run_id", "left_semi")
+    tables = _tables(spark, data_dir)
+    run = _run_by_id(tables.crawl_runs, run_id)
+    listings = CrawlPlan(tables, only_runs=run).crawl_listings
     merged = cat.merge_catalog(_typed_stored(spark, data_dir), listings, run)
     return merged.select(
         "id", "title", "description", "access_type", "scraped_at", "first_seen_at", "last_seen_at", "inserted", "updated"
