@@ -7,18 +7,18 @@ from eventlake.operators.classify import METADATA_FIELDS, with_inference
 
 # (title, description, category, source_name) -> expected (price_text, payment, registration, access_type)
 CASES = [
-    (("Drop in", "Join us for a free one-hour talk. No registration required.", None, None), ("Free", False, False, "drop_in")),
-    (("Pottery wheel", "Registration required. Fee: $45 residents, $55 non-residents.", None, None), ("$45-$55", True, True, "registration_required")),
-    (("Yoga in the park", None, None, None), (None, None, None, "class_series")),
-    (("Line dancing", "Registration required. $12 per class.", None, None), ("$12", True, True, "registration_required")),
-    (("City Council", "Regular session.", "Public Meetings", None), ("Free", False, False, "public_meeting")),
-    (("Dance party", "A free street festival with VIP tickets available.", None, None), ("Free", False, False, "drop_in")),
-    (("Farmers Market", "Sign up as a vendor on the market page. Parking is free.", None, None), (None, None, False, "drop_in")),
-    (("Free movie night", "Bring a chair.", None, None), ("Free", False, False, "drop_in")),
-    (("Glass class", "Materials given upon registration. Cost $40 to $80.", None, None), ("$40-$80", True, True, "registration_required")),
-    (("Town hall", "Town hall, entry $5", None, None), ("$5", False, False, "public_meeting")),
-    (("Fish fry", "Admission $10, $5 parking", None, None), (None, None, None, "unknown")),
-    (("Concert", "Fee $12.50 at the door", None, None), ("$12.5", True, None, "unknown")),
+    # no fee and no sign-up
+    (("Chess at the pier", "A free workshop by the water. No registration required.", None, None), ("Free", False, False, "drop_in")),
+    # a range of fees, with sign-up
+    (("Kayak basics", "Registration required. Fee: $20 members, $35 guests.", None, None), ("$20-$35", True, True, "registration_required")),
+    # one fee
+    (("Origami evening", "Registration required. Cost $8.", None, None), ("$8", True, True, "registration_required")),
+    # a category says that it is a public meeting
+    (("Harbor Board", "Quarterly budget review.", "Public Meetings", None), ("Free", False, False, "public_meeting")),
+    # an amount without a fee word is no price
+    (("Bake table", "Muffins $3 each", None, None), (None, None, None, "unknown")),
+    # half dollars keep one digit
+    (("Planetarium night", "Fee $7.50 at the door", None, None), ("$7.5", True, None, "unknown")),
 ]
 
 

@@ -141,6 +141,30 @@ def test_month_grid(spark):
     assert [(r["item_pos"], r["drop_reason"]) for r in plan.dropped.collect()] == [(3, "no_start")]
 
 
+def test_presence_category_has_no_loose_separator(spark):
+    when = {"startDateTimeUtc": "2026-08-26T13:00:00Z", "endDateTimeUtc": "2026-08-26T15:00:00Z"}
+    body = [{"uri": "a", "eventName": "A", "organizationName": "Chess Club", **when}, {"uri": "b", "eventName": "B", "tags": ["Games", ""], **when}]
+    src = ck.source("Campus Orgs", "presence_events", url="https://orgs.campus.example/events")
+    rows = listings(crawl(spark, [src], [ck.payload(1, "Campus Orgs", body)]))
+    assert [r["category"] for r in rows] == ["Chess Club", "Games"]
+
+
+def test_untitled_grid_copy_does_not_hide_the_titled_one(spark):
+    import json
+
+    items = [{"itemID": "7", "title": " ", "dateString": "Saturday, June 6, 2026"}, {"itemID": "7", "title": "Kite Day", "dateString": "Sunday, June 7, 2026"}]
+    body = {"d": json.dumps({"weeks": [{"days": [{"items": items}]}]})}
+    rows = listings(crawl(spark, [ck.source("County Parks", "month_grid")], [ck.payload(1, "County Parks", body)]))
+    assert [r["title"] for r in rows] == ["Kite Day"]
+
+
+def test_agenda_link_to_another_host_stays_apart(spark):
+    md = "* [Swap Meet 8:00 am - 9:00 am](https://other.example/x)\n* [Lap Swim 9:00 am - 10:00 am](https://rec.example/a?FMID=1)\n"
+    src = ck.source("Rec Center", "webtrac_reader", link_host="rec.example", closed_weekday=6)
+    rows = listings(crawl(spark, [src], [ck.payload(1, "Rec Center", md)]))
+    assert [r["title"] for r in rows] == ["Lap Swim"]
+
+
 LIBRARY_PAGE = """
 <html><body>
 <article class="event-card lc-event">
