@@ -250,6 +250,7 @@ def _fold_rows(state: DataFrame, newest: DataFrame) -> DataFrame:
     out.append(F.when(take_new, F.col("n._version")).otherwise(F.col("s._version")).alias("_version"))
     out.append(stored.alias("_stored"))
     out.append(F.coalesce(F.col("s._backfilled"), F.lit(False)).alias("_backfilled"))
+    out.append(take_new.alias("_changed"))
     return j.select(*out)
 
 
@@ -260,7 +261,10 @@ def _backfill_untouched(state: DataFrame, backfill_catalogs: DataFrame) -> DataF
     needs = F.col("_stored") & F.col("_version").isNull() & ~F.col("_backfilled") & F.coalesce(F.col("_bf"), F.lit(False))
     marked = marked.withColumn("_needs", needs).drop("_bf")
     cols = [c for c in marked.columns if c != "_needs"]
-    todo = backfill_metadata(marked.filter("_needs").select(*cols)).withColumn("_backfilled", F.lit(True))
+    values = F.struct(*METADATA_FIELDS)
+    todo = backfill_metadata(marked.filter("_needs").select(*cols, values.alias("_before"))).withColumns(
+        {"_backfilled": F.lit(True), "_changed": ~F.col("_before").eqNullSafe(values)}
+    )
     return marked.filter(~F.col("_needs")).select(*cols).unionByName(todo.select(*cols))
 
 
@@ -272,7 +276,8 @@ def fold_batch(state: DataFrame, newest: DataFrame, backfill_catalogs: DataFrame
     catalogs are backfilled once).  For an id in both, the greater version
     wins, first-seen and scraped times keep the stored or earliest value and
     last-seen time is the winning run's start.  Folding the same batch twice,
-    or two batches in either order, gives the same state.
+    or two batches in either order, gives the same state.  ``_changed`` marks the
+    rows that the batch wrote or the backfill filled.
 
     With ``by_month``, only the state's rows in start months present in the
     batch take part in the join; an id contains its start day, so a row never
@@ -283,7 +288,8 @@ def fold_batch(state: DataFrame, newest: DataFrame, backfill_catalogs: DataFrame
         months = newest.select(month.alias("_month")).distinct()
         same_month = month == F.col("_month")
         folded = _fold_rows(state.join(months, same_month, "left_semi"), newest)
-        return _backfill_untouched(folded.unionByName(state.join(months, same_month, "left_anti")), backfill_catalogs)
+        others = state.join(months, same_month, "left_anti").withColumn("_changed", F.lit(False))
+        return _backfill_untouched(folded.unionByName(others), backfill_catalogs)
     return _backfill_untouched(_fold_rows(state, newest), backfill_catalogs)
 
 
@@ -327,6 +333,7 @@ def merge_catalog(catalog: DataFrame, listings: DataFrame, run: DataFrame) -> Da
     merged = merge_one_run(catalog, listings, run, backfill=False)
     return merged.select(
         *CATALOG_COLUMNS,
+        "_changed",
         (~F.col("_stored") & F.col("_version").isNotNull()).alias("inserted"),
         (F.col("_stored") & F.col("_version").isNotNull()).alias("updated"),
     )

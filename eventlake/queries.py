@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ from eventlake.sources import catalog_store, payloads as pl, registry
 from eventlake.sources.tables import Tables
 from eventlake.streaming.ingest import CatalogIngest, HealthIngest, PayloadValidationIngest
 
+log = logging.getLogger(__name__)
+
 MAIN_CATALOG = "warehouse/catalog"
 
 
@@ -144,9 +147,18 @@ def assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.assemble_pages(_plan(spark, data_dir).payloads)
 
 
-def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each list response of an active format with the error that makes its source fail (null when fine)."""
-    return _plan(spark, data_dir).validated.select("payload_id", "run_id", "source_name", "error_kind")
+def validate_payloads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each list response of an active format with the error that makes its source fail (null when fine).
+
+    The checked responses are written at ``root`` (default: a fresh folder), the failing
+    ones apart from the others and with their bodies, for inspection.
+    """
+    t = _tables(spark, data_dir)
+    lists = pl.distinct_payloads(t.crawl_payloads.filter("role = 'list'"))
+    root = root or _scratch_root(spark, "validation", data_dir)
+    checked = pl.write_checked(pl.validation(pl.with_registry(lists, t.feed_sources)), root)
+    log.info("failing responses are in %s/failing=true", root)
+    return checked.select("payload_id", "run_id", "source_name", "error_kind")
 
 
 def route_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,15 +468,15 @@ def upgrade_legacy_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old 16-column catalog upgraded and backfilled, written as a new snapshot and read back."""
     upgraded = cat.upgrade_legacy_catalog(_tables(spark, data_dir).legacy_listings)
     root = _scratch_root(spark, "legacy-upgrade", data_dir)
-    snap = catalog_store.write_snapshot(upgraded, root, skip_empty=False)
-    return spark.read.parquet(snap).select(*cat.CATALOG_COLUMNS)
+    catalog_store.write_snapshot(upgraded, root, skip_empty=False)
+    return catalog_store.read_snapshot(spark, root).select(*cat.CATALOG_COLUMNS)
 
 
 def write_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed stored catalog written as a month-partitioned snapshot, read back."""
     root = _scratch_root(spark, "catalog", data_dir)
-    snap = catalog_store.write_snapshot(_typed_stored(spark, data_dir), root)
-    back = spark.read.parquet(snap)
+    catalog_store.write_snapshot(_typed_stored(spark, data_dir), root)
+    back = catalog_store.read_snapshot(spark, root)
     return back.select("id", "start_month", "title", "start_datetime", "source_name", "access_type", "last_seen_at")
 
 
@@ -479,31 +491,49 @@ def _run_by_id(runs: DataFrame, run_id: int | None) -> DataFrame:
     return runs.filter((F.col("run_id") == run_id) & F.col("completed_at").isNotNull())
 
 
-def crawl_run_to_catalog(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """One completed run folded into the stored catalog and published as a new snapshot.
+def _catalog_at(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The catalog published at ``root``, or ``stored_listings`` while there is none."""
+    published = catalog_store.read_snapshot(spark, root)
+    return _typed_stored(spark, data_dir) if published is None else published.select(*cat.CATALOG_COLUMNS)
 
-    Defaults to the earliest completed run.  An empty batch leaves the catalog
-    unchanged (no backfill, no write).
+
+def crawl_run_to_catalog(spark: SparkSession, data_dir: str, run_id: int | None = None, root: str | None = None) -> DataFrame:
+    """One completed run folded into a catalog and published as a new snapshot.
+
+    ``run_id`` defaults to the earliest completed run.  ``root`` is the catalog's
+    folder, by default a fresh one that starts from ``stored_listings``.  An empty
+    batch leaves the catalog unchanged (no backfill, no write).  The number of rows
+    written, duplicates in the batch included, is logged and kept in the snapshot's
+    manifest.
     """
     tables = _tables(spark, data_dir)
     run = _run_by_id(tables.crawl_runs, run_id)
     listings = CrawlPlan(tables, only_runs=run).crawl_listings
-    stored = _typed_stored(spark, data_dir)
-    if listings.isEmpty():
-        return stored
-    merged = cat.merge_one_run(stored, listings, run).select(*cat.CATALOG_COLUMNS)
-    path = run.select("catalog_path").first()[0]
-    root = f"{_scratch_root(spark, 'runs', data_dir)}/{path}"
-    snap = catalog_store.write_snapshot(merged, root)
-    return spark.read.parquet(snap).select(*cat.CATALOG_COLUMNS)
-
-
-def merge_catalog(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """One run's deduplicated batch upserted into the stored catalog (no backfill), with insert/update flags."""
+    root = root or f"{_scratch_root(spark, 'runs', data_dir)}/catalog"
+    catalog = _catalog_at(spark, data_dir, root)
+    written = listings.count()
+    if written:
+        merged = cat.merge_one_run(catalog, listings, run)
+        catalog_store.write_changes(merged.select(*cat.CATALOG_COLUMNS, "_changed"), root, rows_written=written)
+        catalog = _catalog_at(spark, data_dir, root)
+    log.info("%d rows written to %s", written, root)
+    return catalog
+
+
+def merge_catalog(spark: SparkSession, data_dir: str, run_id: int | None = None, root: str | None = None) -> DataFrame:
+    """One run's deduplicated batch upserted into a catalog (no backfill), with insert/update flags.
+
+    The result is published at ``root`` (see :func:`crawl_run_to_catalog`); of a
+    catalog that exists there, only the months present in the batch are rewritten.
+    """
     tables = _tables(spark, data_dir)
     run = _run_by_id(tables.crawl_runs, run_id)
     listings = CrawlPlan(tables, only_runs=run).crawl_listings
-    merged = cat.merge_catalog(_typed_stored(spark, data_dir), listings, run)
+    root = root or f"{_scratch_root(spark, 'merge', data_dir)}/catalog"
+    merged = cat.merge_catalog(_catalog_at(spark, data_dir, root), listings, run)
+    written = listings.count()
+    if written:
+        catalog_store.write_changes(merged.select(*cat.CATALOG_COLUMNS, "_changed"), root, rows_written=written)
     return merged.select(
         "id", "title", "description", "access_type", "scraped_at", "first_seen_at", "last_seen_at", "inserted", "updated"
     )
@@ -521,8 +551,8 @@ def replay_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = cat.catalog_paths_of(_tables(spark, data_dir).crawl_runs)
     parts = []
     for path in paths:
-        snap = catalog_store.write_snapshot(replayed.filter(F.col("catalog_path") == path), f"{root}/{path}", skip_empty=False)
-        parts.append(spark.read.parquet(snap).select("catalog_path", *cat.CATALOG_COLUMNS))
+        catalog_store.write_snapshot(replayed.filter(F.col("catalog_path") == path), f"{root}/{path}", skip_empty=False)
+        parts.append(catalog_store.read_snapshot(spark, f"{root}/{path}").select("catalog_path", *cat.CATALOG_COLUMNS))
     if not parts:
         return replayed
     out = parts[0]

@@ -136,6 +136,20 @@ def validation(list_payloads: DataFrame) -> DataFrame:
     return p.withColumn("message", message).drop("_v")
 
 
+CHECKED_COLUMNS = ["payload_id", "run_id", "source_name", "error_kind", "role", "url", "http_status", "fetch_error"]
+
+
+def write_checked(validated: DataFrame, root: str) -> DataFrame:
+    """Write validated responses to ``root``, failing ones in a folder of their own, and read them back.
+
+    Only failing responses keep their ``body``.
+    """
+    failing = F.col("error_kind").isNotNull()
+    rows = validated.select(*CHECKED_COLUMNS, F.when(failing, F.col("body")).alias("body"), failing.alias("failing"))
+    rows.write.mode("errorifexists").partitionBy("failing").parquet(root)
+    return validated.sparkSession.read.schema(rows.schema).parquet(root)
+
+
 def isolate_failures(validated: DataFrame) -> DataFrame:
     """Per run and source: whether any list payload failed, and the first failure by page order."""
     failing = F.col("error_kind").isNotNull()

@@ -108,15 +108,32 @@ def test_snapshot_partitions_and_empty_batch(spark, sf0001):
     typed = cat.typed_catalog(read_table(spark, sf0001, "stored_listings"))
     root = f"{spark.conf.get('spark.sql.warehouse.dir')}/snapshot-test"
     snap = catalog_store.write_snapshot(typed, root)
-    back = spark.read.parquet(snap)
+    back = catalog_store.read_snapshot(spark, root)
     assert back.count() == typed.count()
     assert back.filter(F.col("start_month") != F.substring("start_datetime", 1, 7)).count() == 0
     month = back.select("start_month").first()[0]
     plan = back.filter(F.col("start_month") == month)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
     assert catalog_store.write_snapshot(typed.limit(0), root) == snap
-    fresh = catalog_store.write_snapshot(typed.limit(0), f"{root}-empty")
-    assert spark.read.parquet(fresh).count() == 0
+    catalog_store.write_snapshot(typed.limit(0), f"{root}-empty")
+    assert catalog_store.read_snapshot(spark, f"{root}-empty").count() == 0
+
+
+def test_merge_rewrites_only_touched_months(spark):
+    folder = _two_run_folder(spark, second_desc="x")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir')}/months-test"
+    queries.crawl_run_to_catalog(spark, folder, run_id=10, root=root)
+    first = catalog_store.manifest(spark, root, catalog_store.current_snapshot(spark, root))
+    assert first["rows_written"] == 2  # copies in the batch included
+    merged = queries.merge_catalog(spark, folder, run_id=11, root=root)
+    second = catalog_store.manifest(spark, root, catalog_store.current_snapshot(spark, root))
+    months = lambda m: {f.split("=")[-1]: f for f in m["folders"]}
+    assert set(months(first)) == set(months(second)) == {"2026-01", "2026-05"}
+    assert months(first)["2026-01"] == months(second)["2026-01"]
+    assert months(first)["2026-05"] != months(second)["2026-05"]
+    rows = {r["title"]: r for r in catalog_store.read_snapshot(spark, root).collect()}
+    assert set(rows) == {"Art Walk", "Night Market", "Old listing"} and rows["Art Walk"]["description"] == "x"
+    assert {r["title"]: (r["inserted"], r["updated"]) for r in merged.collect()}["Old listing"] == (False, False)
 
 
 def test_export_records(spark):
