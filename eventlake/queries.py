@@ -27,7 +27,7 @@ from eventlake.functions import text as txt
 from eventlake.functions.text import clean
 from eventlake.operators import catalog as cat
 from eventlake.operators import classify as cls
-from eventlake.operators import feeds_agenda, feeds_html, feeds_json, identity, reports, runs as run_reports
+from eventlake.operators import feeds_agenda, feeds_html, feeds_json, identity, publishing, reports, runs as run_reports
 from eventlake.operators import learn
 from eventlake.operators import listings as lst
 from eventlake.plans.crawl import CrawlPlan
@@ -764,6 +764,46 @@ def listing_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(main, plan.sources)
 
 
+def publish_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public calendar of the main catalog's upcoming events, written as a published table."""
+    _, _, main = _main_catalog(spark, data_dir)
+    root = _scratch_root(spark, "calendar", data_dir)
+    calendar = publishing.public_calendar(main)
+    catalog_store.write_snapshot(calendar, root, skip_empty=False)
+    return catalog_store.read_snapshot(spark, root).select(*calendar.columns)
+
+
+def class_series_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class series of the main catalog with first, next and last session."""
+    _, _, main = _main_catalog(spark, data_dir)
+    return publishing.class_series(main)
+
+
+def export_icalendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored listings as iCalendar events; one calendar file per source is written beside the result."""
+    t = _tables(spark, data_dir)
+    events = materialize(publishing.calendar_events(t.stored_listings, t.feed_sources))
+    folder = _scratch_root(spark, "icalendar", data_dir)
+    publishing.write_calendars(events, folder)
+    log.info("calendar files are in %s", folder)
+    return events
+
+
+def listing_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word index of the stored listings, written in order of its terms so that one can be looked up alone."""
+    index = publishing.search_index(_tables(spark, data_dir).stored_listings)
+    return materialize(index.repartitionByRange("term", "id").sortWithinPartitions("term", "id"))
+
+
+def access_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access type that text rules infer next to the one that feeds declare."""
+    rows = _plan(spark, data_dir).listings_with_lineage.filter("decl_access_type is not null")
+    inferred = F.coalesce(F.col("_again.access_type"), F.lit("unknown"))
+    return publishing.rule_accuracy(
+        cls.with_inference(rows, out="_again").select("parser", "id", F.col("decl_access_type").alias("declared"), inferred.alias("inferred"))
+    )
+
+
 def learn_access_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access type learned from listing text with feed-declared labels, predicted for unknown catalog rows."""
     plan = _plan(spark, data_dir)
