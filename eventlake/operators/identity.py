@@ -6,14 +6,8 @@ share a source listing id, or a link of their own (not just the calendar's
 address), describe the same listing.  Groups are the connected components
 of that relation.
 
-Components are found by label propagation on the bipartite graph of rows
-and link keys: every row starts with its own id as label; each round, every
-key takes the smallest label of its rows and every row the smallest label of
-its keys.  Both steps are grouped aggregates (combined map-side, so a key
-shared by a large share of the rows costs one partial minimum per task).
-Rounds repeat until no label changes (labels only decrease, so this always
-ends; a chain of renames needs about as many rounds as its length); each
-round's labels are written out to keep the plan short.
+Each key links its rows to the smallest id among them, one link a row, so a key
+shared by a large share of the rows gives no more links than it has rows.
 """
 
 from __future__ import annotations
@@ -21,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.components import connected_groups
 from eventlake.session import bounded_broadcast, materialize
 
+
 def link_keys(catalog: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, key)`` pairs: the source's listing id, and links that differ from the calendar address."""
     reg = bounded_broadcast(sources.select("source_name", F.col("url").alias("_calendar_url")))
@@ -40,21 +36,11 @@ def link_keys(catalog: DataFrame, sources: DataFrame) -> DataFrame:
 
 def identity_groups(catalog: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per catalog row with ``group_id`` (smallest id in its group) and ``group_size``."""
-    edges = materialize(link_keys(catalog, sources))
-    labels = catalog.select("id", F.col("id").alias("label"))
-    labels = materialize(labels)
-    while True:
-        key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("offered"))
-        updated = labels.join(offered, "id", "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"),
-        )
-        updated = materialize(updated)
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), F.col("group_size").cast("bigint"))
+    keys = materialize(link_keys(catalog, sources))
+    smallest = keys.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).filter("n > 1")
+    groups = connected_groups(keys.join(smallest, "key").select(F.col("id").alias("a"), "b"))
+    labels = materialize(
+        catalog.select("id").join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("root", "id").alias("group_id"))
+    )
+    sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "group_id").select("id", "group_id", "group_size")
