@@ -7,6 +7,7 @@ Word salad, tables of symbols and wrongly labelled text are far from both.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -113,6 +114,18 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(each, F.lit(0.0), lambda s, x: s + x), F.lit(0.0)))
 
 
+def _word_limit(reference: Column, n_words: Column, share: float) -> Column:
+    """Distance from which a text of ``n_words`` words is foreign to a language.
+
+    Squared distances lie between two ends: what a random sample of that many words of the
+    language has on average, and what a text without a single common word has.
+    """
+    size = F.size(reference)
+    stranger = F.transform(reference, lambda x, i: F.when(i == size - 1, F.lit(1.0)).otherwise(F.lit(0.0)))
+    sample = (size - 1) / (8 * math.log(2) * n_words)
+    return F.sqrt(sample + share * F.greatest(F.pow(js_distance(stranger, reference), F.lit(2.0)) - sample, F.lit(0.0)))
+
+
 def _reference(measured: DataFrame, least_words: int) -> DataFrame:
     """Summed histograms of each language with at least ``least_words`` words."""
 
@@ -130,7 +143,7 @@ def _reference(measured: DataFrame, least_words: int) -> DataFrame:
 def compare_to_language(
     docs: DataFrame,
     class_limit: float = 0.35,
-    word_limit: float = 0.6,
+    word_share: float = 0.4,
     guard_words: int = 50,
     least_reference_words: int = 1_000,
 ) -> DataFrame:
@@ -139,7 +152,8 @@ def compare_to_language(
     Returns, per row, ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words``, the distances ``class_distance`` and ``word_distance``, and
     ``diverges``: true if a text of at least ``guard_words`` words is farther than a
-    limit.  The histograms of shorter texts are too rough to judge, and languages of
+    limit.  That for words follows from the language's own histogram: it lies ``word_share``
+    of the way from a sample of the language to a text without its common words.  The histograms of shorter texts are too rough to judge, and languages of
     under ``least_reference_words`` words in all are no measure: their distances are null.
 
     A null text counts as empty.  Rows without a language are compared with each other.
@@ -150,17 +164,18 @@ def compare_to_language(
     measured = materialize(measure(source, materialize(common)))
     rows = measured.join(bounded_broadcast(_reference(measured, least_reference_words), 10_000), F.col("lang").eqNullSafe(F.col("for_lang")), "left")
     judged = F.col("n_words") >= guard_words
-    size = F.size("usage")
-    rows = rows.withColumns(
+    # a language with fewer common words has shorter histograms, padded in the reference
+    ref_usage = _shares(F.slice("all_usage", 1, F.size("usage")))
+    rows = rows.withColumn("ref_usage", F.when(judged, ref_usage)).withColumns(
         {
             "class_distance": F.when(judged, js_distance(_shares(F.col("classes")), F.col("ref_classes"))),
-            # a language with fewer common words has shorter histograms, padded in the reference
-            "word_distance": F.when(judged, js_distance(_shares(F.col("usage")), _shares(F.slice("all_usage", 1, size)))),
+            "word_distance": F.when(judged, js_distance(_shares(F.col("usage")), F.col("ref_usage"))),
+            "word_limit": F.when(judged, _word_limit(F.col("ref_usage"), F.col("n_words"), word_share)),
         }
     )
     diverges = reduce(
         lambda a, b: a | b,
-        [F.coalesce(F.col("class_distance") > class_limit, F.lit(False)), F.coalesce(F.col("word_distance") > word_limit, F.lit(False))],
+        [F.coalesce(F.col("class_distance") > class_limit, F.lit(False)), F.coalesce(F.col("word_distance") > F.col("word_limit"), F.lit(False))],
     )
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", diverges.alias("diverges")

@@ -1,6 +1,7 @@
 """Secret scans, quality measures and URL filters against direct computations on small texts."""
 
 import datetime as dt
+import random
 import re
 from collections import Counter
 
@@ -74,6 +75,38 @@ def test_quality_counts_and_divergence(spark):
     assert divergence.compare_to_language(docs.filter("false")).count() == 0
 
 
+SENTENCES = {
+    "en": """The ferry leaves the harbour at seven and comes back before it is dark.
+        My sister has kept bees in the old orchard since the spring of last year.
+        There is a small bakery on the corner that sells bread with walnuts in it.
+        We walked to the top of the hill and looked at the lights of the town.
+        The teacher asked the children to draw a map of the way to school.
+        It was raining, so the concert in the park was moved to the town hall.
+        He repaired the clock for a neighbour and was paid with a basket of apples.
+        A letter from the library said that the books are due on Friday.""",
+    "de": """Die Fähre legt um sieben Uhr ab und kommt vor der Dunkelheit zurück.
+        Meine Schwester hält seit dem Frühling in dem alten Obstgarten Bienen.
+        An der Ecke ist eine kleine Bäckerei, die Brot mit Nüssen verkauft.
+        Wir gingen auf den Hügel und sahen die Lichter der Stadt.
+        Die Lehrerin bat die Kinder, den Weg zu der Schule auf eine Karte zu zeichnen.
+        Es regnete, und das Konzert in dem Park wurde in das Rathaus verlegt.
+        Er reparierte die Uhr für den Nachbarn und bekam einen Korb mit Äpfeln.
+        In dem Brief der Bücherei steht, dass die Bücher am Freitag fällig sind.""",
+}
+
+
+def test_real_sentences_under_a_wrong_language_diverge(spark):
+    draw = random.Random(1)
+    rows = []
+    for lang, other in (("en", "de"), ("de", "en")):
+        lines = [x.strip() for x in SENTENCES[lang].split("\n")]
+        for i in range(40):
+            rows.append((len(rows), " ".join(draw.sample(lines, 8)[:7]), other if i < 2 else lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id for r in divergence.compare_to_language(docs).collect() if r.diverges}
+    assert found == {0, 1, 40, 41}
+
+
 def test_list_entries_apply_while_they_are_active(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     entries = [("a", "Bad.example", "block", day(5)), ("a", "bad.example", "remove", day(10)), ("a", "bad.example", "block", day(20)),
