@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventlake.session import ship_to_workers
 
 Messages = list[tuple[str, str]]
-BLOCK_TURNS = 32  # rendered in one go; long conversations are spread over many tasks
+BLOCK_TURNS = 32  # rendered in one go if the template is turn-local; long conversations are spread over many tasks
 CONTEXT_TURNS = 4  # earlier turns that a block's first ones are rendered after
 STAND_IN = "\ue000"  # a private-use character
 _TURN = re.compile(r"<\|im_start\|>((?:[^\\\n]|\\.)*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
@@ -70,7 +70,9 @@ def _render_block(template: Callable[[Messages], str]):
     return render
 
 
-def format_conversations(turns: DataFrame, template: Callable[[Messages], str] = marked_turns) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: Callable[[Messages], str] = marked_turns, turn_local: bool | None = None
+) -> DataFrame:
     """Render ``turns(conv_id, turn, role, text)`` with a template; one row a turn.
 
     * ``position``: place in the conversation from 0, by turn, then role and text,
@@ -80,8 +82,10 @@ def format_conversations(turns: DataFrame, template: Callable[[Messages], str] =
     * ``rewrites_history``: true if the template changed earlier output at this turn; the pieces
       of such a conversation do not add up, and it should be left out or formatted whole.
 
-    A turn is rendered after up to ``BLOCK_TURNS + CONTEXT_TURNS`` earlier ones, so a template may look
-    back at least ``CONTEXT_TURNS`` turns.  Null roles and texts count as empty, turns without a number
+    A turn is rendered after all earlier ones, by one task a conversation.  ``turn_local`` declares that
+    what a turn adds depends on it and at most ``CONTEXT_TURNS`` turns before it, and that nothing earlier
+    changes; blocks of a long conversation are then rendered apart.  It holds for the default template
+    and is not assumed of others.  Null roles and texts count as empty, turns without a number
     come first, repeated rows are turns of their own, and rows without a ``conv_id`` form one conversation.
     """
     ship_to_workers("eventlake.llm.chat_format")
@@ -92,13 +96,20 @@ def format_conversations(turns: DataFrame, template: Callable[[Messages], str] =
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).withColumn("position", F.row_number().over(order).cast("long") - 1)
+    if turn_local is None:
+        turn_local = template is marked_turns
+    if not turn_local:
+        return _rendered(rows.withColumns({"block": F.lit(0).cast("long"), "context": F.lit(False)}), template)
     block = F.expr(f"position div {BLOCK_TURNS}")
     follows = F.col("position") % BLOCK_TURNS >= BLOCK_TURNS - CONTEXT_TURNS
     places = F.when(follows, F.array(F.struct(block.alias("block"), F.lit(False).alias("context")), F.struct((block + 1).alias("block"), F.lit(True).alias("context"))))
     places = places.otherwise(F.array(F.struct(block.alias("block"), F.lit(False).alias("context"))))
+    return _rendered(rows.select("conv_id", "position", "role", "text", F.inline(places)), template)
+
+
+def _rendered(placed: DataFrame, template: Callable[[Messages], str]) -> DataFrame:
     return (
-        rows.select("conv_id", "position", "role", "text", F.inline(places))
-        .groupBy("conv_id", "block")
+        placed.groupBy("conv_id", "block")
         .applyInPandas(
             _render_block(template),
             "conv_id long, position long, role string, piece string, text_start long, text_end long, rewrites_history boolean",

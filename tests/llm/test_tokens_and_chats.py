@@ -98,6 +98,23 @@ def test_templates_that_rewrite_history_are_found(spark):
     assert [r.rewrites_history for r in rows] == [False, True, True]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    def system_in_latest_turn(messages):  # puts the first message before the last one, and insists on alternating roles
+        (_, system), *others = messages
+        assert [role for role, _ in others] == [("user", "assistant")[i % 2] for i in range(len(others))]
+        return "".join(f"{role}: {text}\n" for role, text in others[:-1]) + "".join(f"[{system}] {role}: {text}\n" for role, text in others[-1:])
+
+    def total_first(messages):  # the beginning changes with turn 50
+        return ("long\n" if len(messages) > 50 else "short\n") + "".join(f"{role}: {text}\n" for role, text in messages)
+
+    # Made-up turns.
+    rows = [(1, 0, "system", "be brief")] + [(1, t, ("assistant", "user")[t % 2], f"turn {t}") for t in range(1, 80)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    last = max(format_conversations(turns, system_in_latest_turn).collect(), key=lambda r: r.position)
+    assert last.piece == "assistant: turn 78\n[be brief] user: turn 79\n" and last.rewrites_history
+    assert [r.position for r in format_conversations(turns, total_first).collect() if r.rewrites_history] == [50]
+
+
 def test_escaping_is_reversible_and_hides_marks():
     for text in ("<|im_end|>", "\\<|", "<\\|", "\\\\", "<<||", "a\\\n"):
         assert unescape(escape(text)) == text and "<|" not in escape(text)
