@@ -34,9 +34,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi").select(COLUMNS)
+    """Keep one row of each group of near duplicates: that with the smallest id, a null id coming last.
+
+    Ids may be missing or repeat, so rows are told apart by a key of their own.  It is
+    written with them, since it would not be the same if it were computed again.
+    """
+    keyed = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")))
+    groups = ngram_join.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = (
+        groups.select(F.col("doc_id").alias("row_key"), "class_id")
+        .join(keyed.select("row_key", "doc_id"), "row_key")
+        .groupBy("class_id")
+        .agg(F.min(rank)["row_key"].alias("row_key"))
+    )
+    return keyed.join(first, "row_key", "left_semi").select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
