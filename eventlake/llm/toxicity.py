@@ -209,22 +209,28 @@ def fit_score(measured: DataFrame, sample_rows: int = 20_000) -> tuple[float, fl
     """Logistic weights (constant, whole, peak) from at most ``sample_rows`` rows of
     ``measured(doc_id, whole, peak, toxic)``, chosen by a hash of the id.
 
-    Without a toxic and an ordinary row every text scores 0.
+    Toxic and ordinary rows are drawn apart, up to half the sample each, so that rare toxic
+    rows are not missed; the constant is then set right for their true shares.  Without a toxic and an ordinary row every text scores 0.
     """
-    rows = (
-        hashed_sample(measured.filter("toxic is not null"), "doc_id", sample_rows)
-        .select("whole", "peak", (F.col("toxic") > 0).cast("double"))
+    known = measured.filter("toxic is not null").select("doc_id", "whole", "peak", (F.col("toxic") > 0).cast("double").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    drawn = {
+        y: hashed_sample(known.filter(F.col("toxic") == y), "doc_id", sample_rows // 2, n)
+        .select("whole", "peak", "toxic")
         .toPandas()
         .to_numpy(dtype=np.float64)
-    )
-    if len(rows) == 0 or len(set(rows[:, 2])) < 2:
+        for y, n in sizes.items()
+    }
+    if len(drawn) < 2 or not all(map(len, drawn.values())):
         return -50.0, 0.0, 0.0
+    rows = np.concatenate([drawn[0.0], drawn[1.0]])
     x, y = np.column_stack([np.ones(len(rows)), rows[:, :2]]), rows[:, 2]
     w = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - y) + 1e-2 * w
         w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3), slope)
+    w[0] += np.log(sizes[1.0] / len(drawn[1.0])) - np.log(sizes[0.0] / len(drawn[0.0]))
     return tuple(float(v) for v in w)
 
 

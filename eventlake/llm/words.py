@@ -22,12 +22,14 @@ def send_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
-def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+def hashed_sample(rows: DataFrame, key: str, size: int, n_rows: int | None = None) -> DataFrame:
     """At most ``size`` rows, those with the smallest hashes of ``key``; the same ones every time.
 
     The table is thinned out before it is ordered, so tasks do not each send ``size`` rows.
+    ``n_rows`` is the table's number of rows, if known; else it is counted.
     """
-    share = int(min(1.0, 1.2 * size / max(rows.count(), 1)) * 2**32)
+    n_rows = rows.count() if n_rows is None else n_rows
+    share = int(min(1.0, 1.2 * size / max(n_rows, 1)) * 2**32)
     hashed = F.pmod(F.xxhash64(key), F.lit(2**32))
     return rows.filter(hashed < share).orderBy(hashed, key).limit(size)
 

@@ -70,6 +70,15 @@ def test_toxicity_without_marks_is_zero(spark):
     assert toxicity.score_toxicity(docs.filter("false"), marks).count() == 0
 
 
+def test_rare_toxic_rows_are_learned_from(spark):
+    toxic = F.col("id") % 1000 == 7
+    measured = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), toxic.cast("int").alias("toxic"), *[F.when(toxic, 9.0).otherwise(F.col("id") % 3 - 4.0).alias(c) for c in ("whole", "peak")]
+    )
+    score = toxicity.toxicity_score(toxicity.fit_score(measured, sample_rows=200))
+    assert measured.filter((score >= 0.7) != (F.col("toxic") == 1)).count() == 0
+
+
 def test_class_ratios_match_a_direct_computation(spark):
     """Kneser-Ney ratios of one small set of counts, computed by the textbook formula."""
     import math
