@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import bpe, divergence, language_id, neighbours, ngram_join, packing, secret_scan, toxicity
+from eventlake.llm import bpe, collocations, divergence, language_id, line_runs, merkle, neighbours, ngram_join, packing, secret_scan, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", aside.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases that occur together most."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of documents without the lines that at least three of them share."""
+    return line_runs.drop_repeated_lines(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a hash tree, and whether a copy with some changed lengths passes its proof."""
+    docs = _table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    copy = [F.col("n_chars") + 1 if c == "n_chars" else F.col(c) for c in fields]
+    tree = merkle.build_manifest(docs.withColumn("copied", F.when(changed, merkle.row_digest(*copy))), fields, "lang", "doc_id", keep=["copied"])
+    folded = merkle.fold_proof(F.coalesce("copied", "leaf"))
+    return tree.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root")
+    )

@@ -34,6 +34,19 @@ def hashed_sample(rows: DataFrame, key: str, size: int, n_rows: int | None = Non
     return rows.filter(hashed < share).orderBy(hashed, key).limit(size)
 
 
+def join_uneven(rows: DataFrame, table: DataFrame, key: list[str], weight: str, parts: int = 10_000) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row for each ``key``, where a few keys may hold most rows.
+
+    ``weight`` says at most how many rows a key has.  Keys with more than one part in ``parts`` of
+    all weight are so few that they are broadcast; rows of the others are shuffled by their key.
+    ``rows`` and ``table`` should be written tables, since both are read twice.
+    """
+    total = table.agg(F.sum(weight)).first()[0] or 0
+    heavy = F.broadcast(table.filter(F.col(weight) * parts >= total))
+    light = table.filter(F.col(weight) * parts < total)
+    return rows.join(heavy, key).unionByName(rows.join(heavy, key, "left_anti").join(light, key))
+
+
 class WordMemo(dict):
     """``memo[word]`` is ``compute(word)``, remembered for short words."""
 
