@@ -102,7 +102,12 @@ def enrich_from_details(rows: DataFrame, pages: DataFrame) -> DataFrame:
         F.col("detail_description").alias("_d_desc"),
         F.col("detail_location").alias("_d_loc"),
     )
-    j = rows.join(p, (rows["run_id"] == p["_d_run"]) & (rows["source_url"] == p["_d_url"]), "left")
+    # A listing without a link of its own has the calendar's address and no page.  Keys that match
+    # nothing spread such rows over all tasks instead of gathering a run's in one.
+    own_page = F.when(rows["source_url"] != rows["source_url_default"], rows["source_url"]).otherwise(
+        F.concat_ws("#", F.lit(""), rows["payload_id"], rows["item_pos"])
+    )
+    j = rows.join(p, (rows["run_id"] == p["_d_run"]) & (own_page == p["_d_url"]), "left")
     has_page = F.coalesce(F.col("_d_usable"), F.lit(False))
     new_desc = F.when(has_page & F.col("_d_desc").isNotNull(), non_empty(clean(F.col("_d_desc"))))
     new_loc = F.when(has_page & F.col("_d_loc").isNotNull(), non_empty(clean(F.col("_d_loc"))))

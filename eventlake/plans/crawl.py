@@ -24,7 +24,7 @@ from eventlake.operators.listings import (
     split_dropped,
     union_feeds,
 )
-from eventlake.session import materialize, materialize_table
+from eventlake.session import bounded_broadcast, materialize, materialize_table
 from eventlake.sources.payloads import (
     distinct_payloads,
     isolate_failures,
@@ -39,13 +39,17 @@ from eventlake.sources.tables import Tables
 class CrawlPlan:
     """Lazily built DataFrames of one data folder's crawl, shared by the queries."""
 
-    def __init__(self, tables: Tables, only_runs: DataFrame | None = None) -> None:
+    def __init__(self, tables: Tables, only_runs: DataFrame | None = None, parsers: tuple[str, ...] = ()) -> None:
         """``only_runs`` (a DataFrame with ``run_id``) limits the plan to those runs' payloads.
 
         The tables are semi-joined with the runs; the smallest and largest run id
         are pushed down to the scans, so row groups outside that range are skipped.
+
+        ``parsers`` limits the plan to sources of these formats.  Their payloads are
+        then read where they landed, not copied first.
         """
         self.tables = tables
+        self.parsers = parsers
         self.only_runs = None if only_runs is None else only_runs.select("run_id").distinct()
         if self.only_runs is not None:
             self.first_run, self.last_run = self.only_runs.agg(F.min("run_id"), F.max("run_id")).first()
@@ -59,7 +63,8 @@ class CrawlPlan:
     # -- inputs ---------------------------------------------------------------
     @property
     def sources(self) -> DataFrame:
-        return self.tables.feed_sources
+        every = self.tables.feed_sources
+        return every.filter(F.col("parser").isin(*self.parsers)) if self.parsers else every
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -77,7 +82,11 @@ class CrawlPlan:
         every format's job reads only its own responses instead of scanning
         and shuffling all bodies again.
         """
-        joined = with_registry(distinct_payloads(self._limit(self.tables.crawl_payloads)), self.sources)
+        landed = self._limit(self.tables.crawl_payloads)
+        if self.parsers:
+            names = bounded_broadcast(self.sources.select("source_name"))
+            return with_registry(distinct_payloads(landed.join(names, "source_name", "left_semi")), self.sources)
+        joined = with_registry(distinct_payloads(landed), self.sources)
         return materialize_table(joined, partition_by="parser")
 
     @cached_property
@@ -109,11 +118,8 @@ class CrawlPlan:
             return {name: future.result() for name, future in futures.items()}
 
     def normalized_format(self, parser: str) -> DataFrame:
-        """Listings of one format alone: only its sources' payloads are read, and no others' job runs."""
-        sources = self.sources.filter(F.col("parser") == parser)
-        own = self._limit(self.tables.crawl_payloads).join(F.broadcast(sources.select("source_name")), "source_name", "left_semi")
-        p = with_registry(distinct_payloads(own), sources)
-        return split_dropped(self._format_jobs(p, unwrap_envelopes(p))[parser]())[0]
+        """Listings of one of the plan's formats alone; no other format's job runs."""
+        return split_dropped(self._format_jobs(self.payloads, self.envelopes)[parser]())[0]
 
     def _format_jobs(self, p: DataFrame, env: DataFrame) -> dict[str, Callable[[], DataFrame]]:
         runs = self.runs

@@ -27,7 +27,7 @@ from eventlake.functions import text as txt
 from eventlake.functions.text import clean
 from eventlake.operators import catalog as cat
 from eventlake.operators import classify as cls
-from eventlake.operators import feeds_agenda, feeds_html, feeds_json, identity, publishing, reports, runs as run_reports
+from eventlake.operators import drift, feeds_agenda, feeds_html, feeds_json, history, identity, notices, publishing, reports, runs as run_reports
 from eventlake.operators import learn
 from eventlake.operators import listings as lst
 from eventlake.plans.crawl import CrawlPlan
@@ -81,6 +81,11 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(prepare(spark), data_dir)
 
 
+def _formats(spark: SparkSession, data_dir: str, *parsers: str) -> CrawlPlan:
+    """A plan that reads only the responses of these formats' sources."""
+    return CrawlPlan(_tables(spark, data_dir), parsers=parsers)
+
+
 def _scratch_root(spark: SparkSession, kind: str, data_dir: str) -> str:
     """A fresh folder for one job's written state, under the cluster's shared folders."""
     base = checkpoint_dir(spark) or catalog_store.warehouse_root(spark)
@@ -139,12 +144,12 @@ def scan_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner feeds of month-grid and venue-card wrappers."""
-    return _plan(spark, data_dir).envelopes.select("payload_id", "run_id", "source_name", "parser", "inner", "error")
+    return _formats(spark, data_dir, "month_grid", "venue_cards").envelopes.select("payload_id", "run_id", "source_name", "parser", "inner", "error")
 
 
 def assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paged calendar-API pages per run and source with the feed's reported totals."""
-    return pl.assemble_pages(_plan(spark, data_dir).payloads)
+    return pl.assemble_pages(_formats(spark, data_dir, "tribe_events_api").payloads)
 
 
 def validate_payloads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -169,7 +174,7 @@ def route_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and active source: whether any list response failed, and the first failure."""
-    return _plan(spark, data_dir).failures.select("run_id", "source_name", "failed", "first_error")
+    return _formats(spark, data_dir, *registry.ACTIVE_PARSERS).failures.select("run_id", "source_name", "failed", "first_error")
 
 
 # ---------------------------------------------------------------------------
@@ -182,7 +187,7 @@ UNION_COLUMNS = [
 
 
 def _normalized(spark: SparkSession, data_dir: str, parser: str, columns: list[str]) -> DataFrame:
-    rows = CrawlPlan(_tables(spark, data_dir)).normalized_format(parser)
+    rows = _formats(spark, data_dir, parser).normalized_format(parser)
     declared = {c: F.col(f"decl_{c}").alias(c) for c in cls.DECLARED_FIELDS}
     return rows.select(*[declared.get(c, F.col(c)) for c in columns])
 
@@ -297,10 +302,8 @@ def resolve_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_from_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Microdata listings updated from their detail pages, then classified a second time."""
-    plan = _plan(spark, data_dir)
-    rows = lst.resolve_metadata(
-        lst.apply_source_defaults(plan.normalized.filter(F.col("parser") == "civicengage_microdata"), plan.sources)
-    )
+    plan = _formats(spark, data_dir, "civicengage_microdata")
+    rows = lst.resolve_metadata(lst.apply_source_defaults(plan.normalized_format("civicengage_microdata"), plan.sources))
     out = lst.enrich_from_details(rows, plan.detail_pages)
     return out.select(
         "payload_id", "item_pos", "description", "location", "enriched", "price_text", "payment_required",
@@ -311,6 +314,9 @@ def enrich_from_details(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Column standardization
 # ---------------------------------------------------------------------------
+ITEM_PARSERS = ("revize_json", "calendar_25live", "presence_events", "tribe_events_api")
+
+
 def _json_items(plan: CrawlPlan) -> DataFrame:
     """Object elements of the JSON array feeds and of the paged API's events arrays."""
     p = plan.payloads
@@ -328,14 +334,14 @@ def _json_items(plan: CrawlPlan) -> DataFrame:
 
 def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed titles and their cleaned form."""
-    items = _json_items(_plan(spark, data_dir))
+    items = _json_items(_formats(spark, data_dir, *ITEM_PARSERS))
     raw = feeds_json.s("title")
     return items.select("payload_id", "item_pos", raw.alias("raw"), clean(raw).alias("cleaned"))
 
 
 def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """HTML descriptions, possibly percent-encoded, as plain cleaned text."""
-    items = _json_items(_plan(spark, data_dir))
+    items = _json_items(_formats(spark, data_dir, *ITEM_PARSERS))
     field = F.when(F.col("parser") == "revize_json", F.lit("desc")).otherwise(F.lit("description"))
     raw = F.when(F.col("parser") == "revize_json", feeds_json.s("desc")).otherwise(feeds_json.s("description"))
     out = items.select("payload_id", "item_pos", field.alias("field"), raw.alias("raw"))
@@ -344,14 +350,14 @@ def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Written grid dates and time ranges read as the first start, to the minute."""
-    items = feeds_json.grid_date_and_time(feeds_json.grid_items(_plan(spark, data_dir).envelopes))
+    items = feeds_json.grid_date_and_time(feeds_json.grid_items(_formats(spark, data_dir, "month_grid").envelopes))
     start = first_start(F.col("date_text"), F.col("time_text"))
     return items.select("payload_id", "item_pos", "date_text", "time_text", start.alias("start"))
 
 
 def localize_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campus-platform instants as local wall-clock text with seconds."""
-    plan = _plan(spark, data_dir)
+    plan = _formats(spark, data_dir, "presence_events")
     p = feeds_json.list_payloads_of(plan.payloads, "presence_events")
     items = feeds_json._array_items(p, extra=["time_zone"])
     raw = feeds_json.first_nonempty_string("startDateTimeUtc", "start")
@@ -362,7 +368,7 @@ def localize_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonicalize_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing links made absolute, session tokens cut, and each source's own listing ids."""
-    plan = _plan(spark, data_dir)
+    plan = _formats(spark, data_dir, "civicengage_microdata", "webtrac_reader")
     micro = feeds_html.microdata_rows(plan.payloads).select(
         "payload_id", "item_pos", F.col("href").alias("raw_link"), F.col("link_url").alias("url"),
         digits_after(F.col("link_url"), "EID=").alias("listing_id"),
@@ -377,14 +383,14 @@ def canonicalize_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_agenda_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates of timed agenda bullets: a new day whenever the start time goes backwards."""
-    plan = _plan(spark, data_dir)
+    plan = _formats(spark, data_dir, "webtrac_reader")
     b = feeds_agenda.infer_agenda_dates(feeds_agenda.agenda_bullets(plan.payloads, plan.runs))
     return b.select("payload_id", "item_pos", feeds_agenda._hhmm(F.col("start_min")).alias("start_time"), "agenda_date")
 
 
 def dedupe_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """First grid item per item id within each payload, with how many copies it had."""
-    items = feeds_json.grid_items(_plan(spark, data_dir).envelopes).filter("_eligible")
+    items = feeds_json.grid_items(_formats(spark, data_dir, "month_grid").envelopes).filter("_eligible")
     return items.groupBy("payload_id", F.col("item_id")).agg(
         F.min("item_pos").alias("item_pos"), F.count(F.lit(1)).cast("int").alias("copies")
     )
@@ -397,7 +403,7 @@ def dedupe_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campus-platform items with their comparison time and whether they are current at crawl time."""
-    plan = _plan(spark, data_dir)
+    plan = _formats(spark, data_dir, "presence_events")
     return feeds_json.presence_items(plan.payloads, plan.runs).select("payload_id", "item_pos", "compare_at", "kept")
 
 
@@ -810,3 +816,38 @@ def learn_access_type(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn.train_access_model(plan.listings_with_lineage)
     unknown = plan.tables.stored_listings.filter(F.col("access_type").isNull() | (F.col("access_type") == "unknown"))
     return learn.predict_access(model, unknown)
+
+
+# ---------------------------------------------------------------------------
+# Feeds and catalogs over time
+# ---------------------------------------------------------------------------
+def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that JSON feeds gained, lost or sent with another type since their previous crawl."""
+    plan = _formats(spark, data_dir, *ITEM_PARSERS, "month_grid")
+    columns = ["source_name", "run_id", "item"]
+    items = _json_items(plan).select(*columns).unionByName(feeds_json.grid_items(plan.envelopes).select(*columns))
+    return drift.feed_field_drift(items, plan.runs, plan.failures)
+
+
+def source_catalog_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog, the snapshots that its runs published, with row counts and rewritten months."""
+    plan = _plan(spark, data_dir)
+    return history.snapshot_history(plan.tables.stored_listings, plan.runs, plan.crawl_listings)
+
+
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every catalog listing, written as a table that ``history.catalog_as_of`` reads."""
+    plan = _plan(spark, data_dir)
+    return materialize(history.listing_versions(plan.tables.stored_listings, plan.runs, plan.crawl_listings))
+
+
+def next_crawl_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each source changes, and when it is worth crawling next."""
+    plan = _plan(spark, data_dir)
+    return history.next_crawl_times(plan.sources, _health(plan), plan.crawl_listings)
+
+
+def schedule_change_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events canceled, reinstated, renamed, moved or rescheduled since they were last seen."""
+    plan = _plan(spark, data_dir)
+    return notices.schedule_changes(plan.tables.stored_listings, plan.runs, plan.crawl_listings)
