@@ -18,14 +18,23 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognizable language and set ``lang`` to the one found."""
+    """Drop documents without a recognizable language and set ``lang`` to the one found.
+
+    Null texts and texts without a letter have none.  If no document has a language to
+    learn from, all stay as they are.
+    """
     model = language_id.train_language_model(docs)
+    if not model.langs:
+        return docs.select(COLUMNS)
     found = language_id.identify_languages(docs, model).filter(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose toxicity is 0.7 or more."""
+    """Drop documents whose toxicity is 0.7 or more.
+
+    Null and empty texts stay, as does everything if no label marks a toxic document.
+    """
     texts, marks = toxicity.marked_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic"))
     table = toxicity.train_class_models(texts)
     measured = materialize(toxicity.measure_texts(docs, table))  # with its texts, which are costlier to score than to write
@@ -52,13 +61,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in texts by a mark."""
+    """Replace credentials in texts by a mark; every row stays, null texts as null."""
     masked = secret_scan.redact(secret_scan.scan_secrets(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of 1024, one row a piece with its ids."""
+    """Token sequences of 1024, one row a piece with its ids; a null text is just the end mark."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
