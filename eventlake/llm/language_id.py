@@ -145,12 +145,12 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 2_000) -> Langu
     known = labelled.filter("lang is not null")
     langs = known.select("lang").distinct().count()
     each = max(5, sample_rows // max(langs, 1))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= each)
-    ).select("doc_id", "lang")
+    # rows without an id are drawn by their text, and rows that share one count once
+    drawn = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")), F.xxhash64("text")).alias("drawn")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))
+    chosen = known.select("lang", drawn).withColumn("place", place).filter(F.col("place") <= each).select("lang", "drawn").distinct()
     rows = (
-        known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
+        known.select("lang", "text", drawn).join(F.broadcast(chosen), ["lang", "drawn"], "left_semi").dropDuplicates(["lang", "drawn"])
         .mapInPandas(_histograms, "lang string, histogram binary")
         .collect()
     )

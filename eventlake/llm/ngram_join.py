@@ -27,6 +27,8 @@ from eventlake.session import bounded_broadcast, materialize, ship_to_workers
 
 ROOMY_NODE = 8  # texts under a node that may match on a prefix one step shorter
 BLOCK_SHINGLES = 400_000  # shingles compared at once: about 3 MB a block
+BLOCK_TEXTS = 1_500  # texts compared at once: their pairs fill a matrix
+HELD_BYTES = 4_000_000  # shingles that a task gathers before it hands them on
 _MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -60,7 +62,7 @@ def _text_key(shingles: np.ndarray) -> bytes:
 
 
 def _signatures(texts: DataFrame, shingle_words: int, trees: int, depth: int) -> DataFrame:
-    """``doc_id, text_key, shingles`` and, per tree, hashes of its signature's prefixes (short, full)."""
+    """``doc_id, written, text_key, shingles`` and, per tree, hashes of its signature's prefixes (short, full)."""
     factors = np.random.default_rng(20).integers(1, 2**63, trees * depth, dtype=np.uint64) | np.uint64(1)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,10 +85,10 @@ def _signatures(texts: DataFrame, shingle_words: int, trees: int, depth: int) ->
                     prefix = (prefix ^ (prefix >> np.uint64(31))) * _MIX[1] + lowest[:, level] * _MIX[0]
                 shorts.append(short.view(np.int64))
                 fulls.append(prefix.view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": keys, "shingles": sizes, "short": shorts, "full": fulls})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "written": batch["written"], "text_key": keys, "shingles": sizes, "short": shorts, "full": fulls})
 
     return texts.mapInPandas(
-        sign, "doc_id long, text_key binary, shingles long, short array<bigint>, full array<bigint>"
+        sign, "doc_id long, written long, text_key binary, shingles long, short array<bigint>, full array<bigint>"
     )
 
 
@@ -111,7 +113,7 @@ def _meeting_places(texts: DataFrame) -> DataFrame:
             F.bit_xor(F.hash("text_key")).alias("y"),
         )
         .filter("n > 1")
-        .select("node", F.xxhash64("n", "x", "y").alias("place"), F.ceil(F.col("volume") / BLOCK_SHINGLES).alias("blocks"))
+        .select("node", F.xxhash64("n", "x", "y").alias("place"), F.ceil(F.greatest(F.col("volume") / BLOCK_SHINGLES, F.col("n") / BLOCK_TEXTS)).alias("blocks"))
     )
     return (
         rows.join(nodes, "node")
@@ -121,17 +123,21 @@ def _meeting_places(texts: DataFrame) -> DataFrame:
 
 
 def _spread(shingle_words: int):
-    """Rows for the block comparisons a text takes part in."""
+    """Rows for the block comparisons a text takes part in.
+
+    Equal texts without an id cannot be told apart beforehand; each task passes them on once.
+    """
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = WordMemo(_word_hash)
+        memo, passed = WordMemo(_word_hash), set()
         for batch in batches:
             out: list[tuple] = []
             held = 0
             for text, key, copies, places in zip(batch["text"], batch["text_key"], batch["copies"], batch["places"]):
-                shingles = _shingles(text, shingle_words, memo)
-                if _text_key(shingles) != key:  # another text under a repeated id
+                if key in passed:
                     continue
+                passed.add(key)
+                shingles = _shingles(text, shingle_words, memo)
                 data = shingles.tobytes()
                 met = np.array([p["place"] for p in places], np.int64).tobytes()
                 for p in places:
@@ -140,7 +146,7 @@ def _spread(shingle_words: int):
                     for other in range(blocks):
                         out.append((place, min(own, other), max(own, other), own, key, copies, met, data))
                         held += len(data)
-                if held > 20_000_000:
+                if held > HELD_BYTES:
                     yield pd.DataFrame(out, columns=_CELL)
                     out, held = [], 0
             if out:
@@ -226,23 +232,25 @@ def near_duplicates(
     """
     ship_to_workers("eventlake.llm.words", "eventlake.llm.ngram_join")
     send_small_batches(docs.sparkSession)
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("written"))
     depth = prefix_depth(threshold, trees, target_recall)
     signed = materialize(_signatures(source, shingle_words, trees, depth))
     texts = (
         signed.filter("text_key is not null")
         .groupBy("text_key")
         .agg(
-            F.min("doc_id").alias("rep_id"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "written")).alias("rep"),
             F.count("*").alias("copies"),
             F.first("shingles").alias("shingles"),
             F.first("short").alias("short"),
             F.first("full").alias("full"),
         )
+        .withColumns({"rep_id": F.col("rep.doc_id"), "rep_written": F.col("rep.written")})
     )
-    meeting = materialize(_meeting_places(texts).join(texts.select("text_key", "rep_id", "copies"), "text_key"))
+    meeting = materialize(_meeting_places(texts).join(texts.select("text_key", "rep_id", "rep_written", "copies"), "text_key"))
     found = materialize(
-        source.join(bounded_broadcast(meeting), F.col("doc_id").eqNullSafe(F.col("rep_id")))
+        source.join(bounded_broadcast(meeting), (F.col("written") == F.col("rep_written")) & F.col("doc_id").eqNullSafe(F.col("rep_id")))
         .select("text", "text_key", "copies", "places")
         .mapInPandas(_spread(shingle_words), _CELL_TYPE)
         .groupBy("place", "low", "high")

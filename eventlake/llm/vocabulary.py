@@ -17,7 +17,13 @@ _SETTLED = re.compile(
 )
 
 
+LONG_SPACE = 100_000  # white space in one run that the merging encoder may refuse
+
+
 def is_settled(text: str) -> bool:
+    """Whether the merging encoder splits the text as the library does, and can."""
+    if len(text) > LONG_SPACE and any(m.end() - m.start() > LONG_SPACE for m in re.finditer(r"\s+", text)):
+        return False
     return text.isascii() or _SETTLED.fullmatch(text) is not None
 
 

@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 GROUP_WORDS = 200_000  # words of several texts that are looked up at once
 
 
-def send_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
-    """Let tasks hold few texts at once: texts can be long, and Spark counts batches in rows."""
+def send_small_batches(spark: SparkSession, rows: int = 1_000, size: int = 4_000_000) -> None:
+    """Let tasks hold few texts at once, in rows and in bytes, since texts can be long.
+
+    The session keeps the setting: it is read when a job runs, not when its plan is made.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
 def hashed_sample(rows: DataFrame, key: str, size: int, n_rows: int | None = None) -> DataFrame:
