@@ -509,8 +509,7 @@ def crawl_run_to_catalog(spark: SparkSession, data_dir: str, run_id: int | None
     ``run_id`` defaults to the earliest completed run.  ``root`` is the catalog's
     folder, by default a fresh one that starts from ``stored_listings``.  An empty
     batch leaves the catalog unchanged (no backfill, no write).  The number of rows
-    written, duplicates in the batch included, is logged and kept in the snapshot's
-    manifest.
+    written, duplicates in the batch included, is logged.
     """
     tables = _tables(spark, data_dir)
     run = _run_by_id(tables.crawl_runs, run_id)
@@ -519,8 +518,8 @@ def crawl_run_to_catalog(spark: SparkSession, data_dir: str, run_id: int | None
     catalog = _catalog_at(spark, data_dir, root)
     written = listings.count()
     if written:
-        merged = cat.merge_one_run(catalog, listings, run)
-        catalog_store.write_changes(merged.select(*cat.CATALOG_COLUMNS, "_changed"), root, rows_written=written)
+        merged = materialize(cat.merge_one_run(catalog, listings, run).select(*cat.CATALOG_COLUMNS))
+        catalog_store.write_snapshot(merged, root)
         catalog = _catalog_at(spark, data_dir, root)
     log.info("%d rows written to %s", written, root)
     return catalog
@@ -529,17 +528,15 @@ def crawl_run_to_catalog(spark: SparkSession, data_dir: str, run_id: int | None
 def merge_catalog(spark: SparkSession, data_dir: str, run_id: int | None = None, root: str | None = None) -> DataFrame:
     """One run's deduplicated batch upserted into a catalog (no backfill), with insert/update flags.
 
-    The result is published at ``root`` (see :func:`crawl_run_to_catalog`); of a
-    catalog that exists there, only the months present in the batch are rewritten.
+    The result is published at ``root`` as a new snapshot (see :func:`crawl_run_to_catalog`).
     """
     tables = _tables(spark, data_dir)
     run = _run_by_id(tables.crawl_runs, run_id)
     listings = CrawlPlan(tables, only_runs=run).crawl_listings
     root = root or f"{_scratch_root(spark, 'merge', data_dir)}/catalog"
-    merged = cat.merge_catalog(_catalog_at(spark, data_dir, root), listings, run)
-    written = listings.count()
-    if written:
-        catalog_store.write_changes(merged.select(*cat.CATALOG_COLUMNS, "_changed"), root, rows_written=written)
+    merged = materialize(cat.merge_catalog(_catalog_at(spark, data_dir, root), listings, run))
+    if not listings.isEmpty():
+        catalog_store.write_snapshot(merged.select(*cat.CATALOG_COLUMNS), root)
     return merged.select(
         "id", "title", "description", "access_type", "scraped_at", "first_seen_at", "last_seen_at", "inserted", "updated"
     )
@@ -551,20 +548,12 @@ def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalog rebuilt from the stored catalog and all completed runs in start order; one snapshot each."""
-    replayed = materialize(_replay(spark, data_dir).select("catalog_path", *cat.CATALOG_COLUMNS))
+    """Every catalog rebuilt from the stored catalog and all completed runs in start order, written in one pass."""
+    columns = ["catalog_path", *cat.CATALOG_COLUMNS]
+    replayed = materialize(_replay(spark, data_dir).select(*columns))
     root = _scratch_root(spark, "replay", data_dir)
-    paths = cat.catalog_paths_of(_tables(spark, data_dir).crawl_runs)
-    parts = []
-    for path in paths:
-        catalog_store.write_snapshot(replayed.filter(F.col("catalog_path") == path), f"{root}/{path}", skip_empty=False)
-        parts.append(catalog_store.read_snapshot(spark, f"{root}/{path}").select("catalog_path", *cat.CATALOG_COLUMNS))
-    if not parts:
-        return replayed
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    catalog_store.write_snapshot(replayed, root, by=("catalog_path", catalog_store.MONTH), skip_empty=False)
+    return catalog_store.read_snapshot(spark, root).select(*columns)
 
 
 def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

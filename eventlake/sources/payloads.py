@@ -139,13 +139,15 @@ def validation(list_payloads: DataFrame) -> DataFrame:
 CHECKED_COLUMNS = ["payload_id", "run_id", "source_name", "error_kind", "role", "url", "http_status", "fetch_error"]
 
 
-def write_checked(validated: DataFrame, root: str) -> DataFrame:
-    """Write validated responses to ``root``, failing ones in a folder of their own, and read them back.
-
-    Only failing responses keep their ``body``.
-    """
+def checked_rows(validated: DataFrame) -> DataFrame:
+    """Validated responses as they are kept: ``failing`` tells them apart, and only failing ones keep their ``body``."""
     failing = F.col("error_kind").isNotNull()
-    rows = validated.select(*CHECKED_COLUMNS, F.when(failing, F.col("body")).alias("body"), failing.alias("failing"))
+    return validated.select(*CHECKED_COLUMNS, F.when(failing, F.col("body")).alias("body"), failing.alias("failing"))
+
+
+def write_checked(validated: DataFrame, root: str) -> DataFrame:
+    """Write validated responses to ``root``, failing ones in a folder of their own, and read them back."""
+    rows = checked_rows(validated)
     rows.write.mode("errorifexists").partitionBy("failing").parquet(root)
     return validated.sparkSession.read.schema(rows.schema).parquet(root)
 

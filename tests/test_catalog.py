@@ -119,21 +119,28 @@ def test_snapshot_partitions_and_empty_batch(spark, sf0001):
     assert catalog_store.read_snapshot(spark, f"{root}-empty").count() == 0
 
 
-def test_merge_rewrites_only_touched_months(spark):
-    folder = _two_run_folder(spark, second_desc="x")
-    root = f"{spark.conf.get('spark.sql.warehouse.dir')}/months-test"
-    queries.crawl_run_to_catalog(spark, folder, run_id=10, root=root)
-    first = catalog_store.manifest(spark, root, catalog_store.current_snapshot(spark, root))
-    assert first["rows_written"] == 2  # copies in the batch included
-    merged = queries.merge_catalog(spark, folder, run_id=11, root=root)
-    second = catalog_store.manifest(spark, root, catalog_store.current_snapshot(spark, root))
-    months = lambda m: {f.split("=")[-1]: f for f in m["folders"]}
-    assert set(months(first)) == set(months(second)) == {"2026-01", "2026-05"}
-    assert months(first)["2026-01"] == months(second)["2026-01"]
-    assert months(first)["2026-05"] != months(second)["2026-05"]
-    rows = {r["title"]: r for r in catalog_store.read_snapshot(spark, root).collect()}
-    assert set(rows) == {"Art Walk", "Night Market", "Old listing"} and rows["Art Walk"]["description"] == "x"
-    assert {r["title"]: (r["inserted"], r["updated"]) for r in merged.collect()}["Old listing"] == (False, False)
+def test_merges_into_one_catalog_keep_one_row_per_id(spark, caplog):
+    """Starts may be written as the feed wrote them, with characters that folder names escape."""
+    caplog.set_level("INFO", logger="eventlake.queries")
+    page = """<ul><li><a href="/Calendar.aspx?EID=5">More</a><div itemscope itemtype="http://schema.org/Event">
+        <span itemprop="name">%s</span><span itemprop="startDate">%s</span></div></li></ul>"""
+    source = ck.source("City Calendar", "civicengage_microdata")
+    runs = [ck.run(i, started_at=dt.datetime(2026, 3, i, 9)) for i in (1, 2, 3)]
+    starts = ["6/14/2026 7:00 PM", "6/14/2026 7:00 PM", "2026-07-01T10:00"]
+    payloads = [ck.payload(i, "City Calendar", page % ("Art Walk", starts[i - 1])) for i in (1, 2, 3)]
+    stored = [ck.stored_row("f" * 24, "Old listing", "6/2/2026 8:00 AM")]
+    folder = ck.write_folder(spark, sources=[source], runs=runs, payloads=payloads, stored=stored)
+    root = f"{spark.conf.get('spark.sql.warehouse.dir')}/merge-test"
+    queries.crawl_run_to_catalog(spark, folder, run_id=1, root=root)
+    assert "1 rows written" in caplog.text
+    first = catalog_store.current_snapshot(spark, root)
+    queries.merge_catalog(spark, folder, run_id=2, root=root)
+    last = queries.crawl_run_to_catalog(spark, folder, run_id=3, root=root)
+    assert sorted(r["start_datetime"] for r in last.collect()) == ["2026-07-01T10:00", "6/14/2026 7:00 PM", "6/2/2026 8:00 AM"]
+    assert spark.read.parquet(first).count() == 2  # an earlier snapshot stays readable
+    half_written = f"{root}/99999999999999999999-unfinished"
+    last.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half_written)
+    assert catalog_store.current_snapshot(spark, root) != half_written
 
 
 def test_export_records(spark):
