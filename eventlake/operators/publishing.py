@@ -12,6 +12,8 @@ from eventlake.functions.text import unicode_strip
 from eventlake.session import bounded_broadcast, ship_to_workers
 
 SERIES_GAP_DAYS = 14  # a longer pause begins a new series of classes
+CLASS_KEYS = ["source_name", "class_title", "place"]
+WEEKDAYS = ["MO", "TU", "WE", "TH", "FR", "SA", "SU"]
 CALENDAR_HEAD = ["BEGIN:VCALENDAR", "VERSION:2.0", "PRODID:-//eventlake//catalog//EN"]
 
 
@@ -57,14 +59,13 @@ def public_calendar(catalog: DataFrame) -> DataFrame:
     return events.select("event.*", "sources")
 
 
-def class_series(catalog: DataFrame) -> DataFrame:
-    """Sessions of each class grouped into series, with how many are still to come.
+def terms(text: Column) -> Column:
+    """The words of a text in lower case: runs of letters and digits of any script."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
 
-    A class is a title at a place by one source; a pause of more than two weeks begins a
-    new series.
-    """
-    today = _latest_day(catalog)
-    keys = ["source_name", "class_title", "place"]
+
+def _numbered_sessions(catalog: DataFrame) -> DataFrame:
+    """``source_name, class_title, place, series, start, day``: sessions of each class with the number of their series."""
     sessions = (
         catalog.filter((F.col("access_type") == "class_series") & start_date(F.col("start_datetime")).isNotNull() & ~_canceled())
         .select(
@@ -76,12 +77,21 @@ def class_series(catalog: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("day", start_date(F.col("start")))
     )
-    order = Window.partitionBy(*keys).orderBy("start")
+    order = Window.partitionBy(*CLASS_KEYS).orderBy("start")
     begins = F.coalesce(F.date_diff("day", F.lag("day").over(order)) > SERIES_GAP_DAYS, F.lit(True))
-    numbered = sessions.withColumn("begins", begins.cast("int")).withColumn("series", F.sum("begins").over(order))
-    left = F.col("day") >= today
+    return sessions.withColumn("begins", begins.cast("int")).withColumn("series", F.sum("begins").over(order)).drop("begins")
+
+
+def class_series(catalog: DataFrame) -> DataFrame:
+    """Sessions of each class grouped into series, with how many are still to come.
+
+    A class is a title at a place by one source; a pause of more than two weeks begins a
+    new series.
+    """
+    left = F.col("day") >= _latest_day(catalog)
     return (
-        numbered.groupBy(*keys, "series")
+        _numbered_sessions(catalog)
+        .groupBy(*CLASS_KEYS, "series")
         .agg(
             F.min("start").alias("first_start"),
             F.max("start").alias("last_start"),
@@ -99,15 +109,73 @@ def class_series(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _weekly_rule(days: Column, interval: Column) -> Column:
+    """The set of weekdays that describes ascending ``days`` best when repeated every ``interval`` weeks.
+
+    Each weekday counts for itself: to name it costs its covered days without a session, to
+    leave it out costs its sessions in covered weeks.
+    """
+    monday = F.date_sub(days[0], F.weekday(days[0]))
+    in_turn = F.filter(
+        F.sequence(days[0], F.element_at(days, -1)), lambda d: F.pmod(F.floor(F.date_diff(d, monday) / 7), interval) == 0
+    )
+    held = F.array_intersect(in_turn, days)
+
+    def on(dates: Column, weekday: Column) -> Column:
+        return F.size(F.filter(dates, lambda d: F.weekday(d) == weekday))
+
+    def chosen(possible: Column) -> Column:
+        """The rule over its possible days; both lists are held so that they are computed once."""
+        named = F.filter(F.sequence(F.lit(0), F.lit(6)), lambda w: 2 * on(possible["held"], w) > on(possible["days"], w))
+        return F.transform(
+            F.array(named), lambda w: F.struct(w.alias("weekdays"), F.filter(possible["days"], lambda d: F.array_contains(w, F.weekday(d))).alias("covered"))
+        )[0]
+
+    rule = F.transform(F.array(F.struct(in_turn.alias("days"), held.alias("held"))), chosen)
+    return F.transform(
+        rule,
+        lambda r: F.struct(
+            (F.size(F.array_except(r["covered"], days)) + F.size(F.array_except(days, r["covered"]))).alias("exceptions"),
+            F.size(r["weekdays"]).alias("named"),
+            interval.alias("interval_weeks"),
+            r["weekdays"].alias("weekdays"),
+            F.array_except(r["covered"], days).alias("skipped"),
+            F.array_except(days, r["covered"]).alias("extra"),
+        ),
+    )[0]
+
+
+def class_recurrence_rules(catalog: DataFrame) -> DataFrame:
+    """The weekly rule behind each class series, with skipped and extra dates, as calendars publish repeating events.
+
+    A rule names weekdays in every week or every second week, from the first date to the
+    last.  The one with the fewest exceptions wins, then that with the fewest weekdays,
+    then the weekly one.  No weekdays means that no rule fits; then all dates are extra.
+    """
+    series = _numbered_sessions(catalog).groupBy(*CLASS_KEYS, "series").agg(
+        F.min("start").alias("first_start"), F.sort_array(F.collect_set("day")).alias("days")
+    )
+    rules = F.transform(F.array(F.lit(1), F.lit(2)), lambda interval: _weekly_rule(F.col("days"), interval))
+    names = F.array(*[F.lit(d) for d in WEEKDAYS])
+    return series.withColumn("rule", F.array_min(rules)).select(
+        *CLASS_KEYS,
+        "first_start",
+        "rule.interval_weeks",
+        F.transform("rule.weekdays", lambda w: F.get(names, w)).alias("weekdays"),
+        "rule.skipped",
+        "rule.extra",
+    )
+
+
 def search_index(catalog: DataFrame) -> DataFrame:
     """``term, id, occurrences, weight`` for every word of every listing; weights are BM25 scores.
 
     Listings for a search rank by the sum of the weights of its words.
     """
-    text = F.lower(F.concat_ws(" ", "title", "description", "category", "location"))
-    terms = catalog.select("id", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)).alias("terms"))
-    total, mean = terms.agg(F.count("*"), F.avg(F.size("terms"))).first()
-    counted = terms.select("id", F.size("terms").alias("length"), F.explode("terms").alias("term")).groupBy("term", "id", "length").agg(
+    text = F.concat_ws(" ", "title", "description", "category", "location")
+    listings = catalog.select("id", terms(text).alias("terms"))
+    total, mean = listings.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    counted = listings.select("id", F.size("terms").alias("length"), F.explode("terms").alias("term")).groupBy("term", "id", "length").agg(
         F.count("*").alias("occurrences")
     )
     spread = counted.groupBy("term").agg(F.count("*").alias("n"))

@@ -27,14 +27,15 @@ from eventlake.functions import text as txt
 from eventlake.functions.text import clean
 from eventlake.operators import catalog as cat
 from eventlake.operators import classify as cls
-from eventlake.operators import drift, feeds_agenda, feeds_html, feeds_json, history, identity, notices, publishing, reports, runs as run_reports
-from eventlake.operators import learn
+from eventlake.operators import drift, feeds_agenda, feeds_html, feeds_json, history, identity, notices, places, publishing, reports, runs as run_reports
+from eventlake.operators import learn, yield_breaks
 from eventlake.operators import listings as lst
 from eventlake.plans.crawl import CrawlPlan
 from eventlake.session import checkpoint_dir, materialize, prepare
 from eventlake.sources import catalog_store, payloads as pl, registry
 from eventlake.sources.tables import Tables
 from eventlake.streaming.ingest import CatalogIngest, HealthIngest, PayloadValidationIngest
+from eventlake.streaming.late import LateResponses
 
 log = logging.getLogger(__name__)
 
@@ -592,6 +593,15 @@ def stream_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read()
 
 
+def stream_late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses that landed after their run was complete, and those whose run never was."""
+    prepare(spark)
+    late = LateResponses(spark, _scratch_root(spark, "stream-late", data_dir))
+    late.run(data_dir)
+    log.info("%d runs have to be merged again", late.runs_to_merge_again().count())
+    return late.read()
+
+
 # ---------------------------------------------------------------------------
 # Catalog reports
 # ---------------------------------------------------------------------------
@@ -680,6 +690,11 @@ def source_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.source_yield_trend(_health(_plan(spark, data_dir)))
 
 
+def source_yield_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawls at which a source's yield changed lastingly, its weekly pattern aside."""
+    return yield_breaks.source_yield_breaks(source_yield_trend(spark, data_dir))
+
+
 def source_error_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive failed crawls per source."""
     return run_reports.source_error_streaks(_health(_plan(spark, data_dir)))
@@ -774,6 +789,18 @@ def class_series_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.class_series(main)
 
 
+def class_recurrence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly rule and its exceptions behind each class series of the main catalog."""
+    _, _, main = _main_catalog(spark, data_dir)
+    return publishing.class_recurrence_rules(main)
+
+
+def locate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known places named in the text of the main catalog's listings without a location."""
+    _, _, main = _main_catalog(spark, data_dir)
+    return places.locate_listings(main)
+
+
 def export_icalendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored listings as iCalendar events; one calendar file per source is written beside the result."""
     t = _tables(spark, data_dir)
