@@ -170,10 +170,11 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     if indexed:
         trigrams = sorted({t for query in indexed.values() for option in query for t in option})
         hits = candidates(trigram_index(source.filter("doc_id is not null"), trigrams), indexed)
-        hits = hits.select(F.col("doc_id").alias("_hit"), F.col("kinds").alias("_kinds"))
-        source = source.join(hits.hint("shuffle_hash"), F.col("doc_id") == F.col("_hit"), "left")
+        hits = hits.select(F.col("doc_id").alias("_hit"), F.xxhash64("doc_id").alias("_place"), F.col("kinds").alias("_kinds"))
+        place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))  # spreads rows without an id
+        source = source.join(hits.hint("shuffle_hash"), (F.col("doc_id") == F.col("_hit")) & (place == F.col("_place")), "left")
     else:
-        source = source.withColumns({"_hit": F.lit(None), "_kinds": F.lit(None)})
+        source = source.withColumns({"_hit": F.lit(None), "_place": F.lit(None), "_kinds": F.lit(None)})
     text = F.coalesce("text", F.lit(""))
     found = []
     for rank, rule in enumerate(rules):
@@ -182,7 +183,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             wanted = F.col("doc_id").isNull() | F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False))
             spans = F.when(wanted, spans)
         found.append(spans)
-    return source.withColumn("secrets", F.sort_array(F.flatten(F.array_compact(F.array(*found))))).drop("_hit", "_kinds")
+    return source.withColumn("secrets", F.sort_array(F.flatten(F.array_compact(F.array(*found))))).drop("_hit", "_place", "_kinds")
 
 
 def redact(scanned: DataFrame, mark: str = "[SECRET]") -> DataFrame:
