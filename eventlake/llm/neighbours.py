@@ -203,7 +203,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, target
     these hold too few rows.  Vectors without structure need most partitions for that.
 
     Vectors that are null, empty or zero or have null or non-finite components take no
-    part, nor do rows without an id or with another length than most.  Of equal vectors
+    part, nor do rows without an id or with another length than most.  Rows that share an id
+    are one item, with the smallest of their vectors; it asks if any of them does.  Of equal vectors
     only the ``k + 1`` with the smallest ids are compared, since others cannot be among a
     query's nearest; so a vector that fills much of the table costs no more than any.
     """
@@ -214,8 +215,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, target
     common = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.filter(F.size("embedding") == common["size"])
-    router, parts, probes = train_router(rows, common["count"], target_recall)
+    rows = materialize(
+        rows.filter(F.size("embedding") == common["size"])
+        .groupBy("vec_id")
+        .agg(F.min("embedding").alias("embedding"), F.bool_or("is_query").alias("is_query"))
+    )
+    router, parts, probes = train_router(rows, rows.count(), target_recall)
 
     equal = Window.partitionBy("embedding").orderBy("vec_id")
     candidates = rows.withColumn("copy", F.row_number().over(equal)).filter(F.col("copy") <= k + 1)

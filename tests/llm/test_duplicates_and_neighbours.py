@@ -70,6 +70,13 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert nearest_neighbours(table.filter("false"), F.lit(True)).count() == 0
 
 
+def test_rows_that_share_an_id_are_one_item(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    table = spark.createDataFrame(rows + rows + [(7, [500.0, 1.0])], "vec_id long, embedding array<double>")
+    out = nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=4).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in out] == [(q, i) for q in (0, 10, 20) for i in _brute(dict(rows), q, 4)]
+
+
 def test_neighbours_in_learned_partitions_reach_recall(spark):
     rng = np.random.default_rng(2)
     centers = rng.normal(size=(60, 16)) * 2
