@@ -1,17 +1,20 @@
 """Toxicity from two Kneser-Ney character models, one of toxic and one of ordinary text.
 
-Both models predict the letters of each word from the three before.  What a class has
+Both models predict the letters of each word from the five before.  What a class has
 seen seldom or never comes from backoff counts that the classes share, so rare
 expressions say little either way.  A text's evidence is the difference of the two
 log-likelihoods per word, over the whole text and over its most toxic stretch.
+
+Every n-gram keeps a row of its own in a written table, which grows with the corpus.
+Tasks hold the most frequent n-grams; words with any other meet the table in a join.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,12 +24,23 @@ from pyspark.sql import functions as F
 from eventlake.llm.words import WordTable, grouped_rows, hashed_sample, send_small_batches
 from eventlake.session import materialize, ship_to_workers
 
-ORDER = 4  # letters of an n-gram: three of context and the one to predict
+ORDER = 6  # letters of an n-gram: five of context and the one to predict
 DISCOUNT = 0.75
-BUCKETS = 1 << 20  # of the table that holds the finished model: 4 MB whatever the corpus
+HELD_GRAMS = 1 << 20  # n-grams that tasks hold: at most 28 MB
 STRETCH = 25  # words
 START, END, CONTEXT = "\x02", "\x03", "\x01"
 
+
+class ClassModels(NamedTuple):
+    """Log ratios of toxic to ordinary probability: ``table(key, ratio, n)`` has all of them,
+    ``keys`` (sorted) and ``ratios`` the most frequent ones, which may be all (``complete``)."""
+
+    table: DataFrame
+    keys: np.ndarray
+    ratios: np.ndarray
+    complete: bool
+
+
 _find_words = re.compile(r"[^\W\d_]+").findall
 
 
@@ -82,12 +96,8 @@ def _shared_backoff(grams: DataFrame) -> DataFrame:
             level = level.join(lower, F.expr(f"right(suffix, {size - 1})") == F.col("lower"))
         else:
             level = level.withColumn("below", 1 / F.col("kinds"))
-        levels.append(
-            level.select(
-                "suffix",
-                ((F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("below")) / F.col("total")).alias("shared"),
-            )
-        )
+        shared = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("below")) / F.col("total")
+        levels.append(materialize(level.select("suffix", shared.alias("shared"))))  # the next level reads it too
     out = levels[0]
     for level in levels[1:]:
         out = out.union(level)
@@ -137,11 +147,10 @@ def marked_texts(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataF
     return docs.select("doc_id", "text").join(marks.hint("shuffle_hash"), "doc_id"), marks
 
 
-def train_class_models(labelled: DataFrame) -> np.ndarray:
-    """Count both classes of ``labelled(text, toxic)`` and return the finished table of log ratios.
+def train_class_models(labelled: DataFrame, held_grams: int = HELD_GRAMS) -> ClassModels:
+    """Count both classes of ``labelled(text, toxic)``; every labelled row counts.
 
-    Every labelled row counts.  The table has ``BUCKETS`` places whatever the corpus
-    holds; n-grams that share a place share their count-weighted ratio.
+    Tasks will hold at most ``held_grams`` n-grams.  The number changes the work, not the result.
     """
     ship_to_workers("eventlake.llm.words", "eventlake.llm.toxicity")
     send_small_batches(labelled.sparkSession)
@@ -152,29 +161,76 @@ def train_class_models(labelled: DataFrame) -> np.ndarray:
         .groupBy("gram")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     )
-    table = np.full(BUCKETS, np.nan, np.float32)
-    bucket = (F.crc32(F.col("key").cast("binary")) % BUCKETS).cast("int")
-    placed = _class_ratios(grams).groupBy(bucket.alias("bucket")).agg(F.sum(F.col("ratio") * F.col("n")) / F.sum("n"))
-    found = placed.toPandas().to_numpy()
-    table[found[:, 0].astype(np.int64)] = found[:, 1]
-    return table
+    table = materialize(_class_ratios(grams))
+    digits = F.length(F.bin("n"))
+    sizes = sorted(((r["digits"], r["count"]) for r in table.groupBy(digits.alias("digits")).count().collect()), reverse=True)
+    held = [d for (d, _), rows in zip(sizes, np.cumsum([n for _, n in sizes])) if rows <= held_grams]
+    found = table.filter(digits >= min(held)).select("key", "ratio").toPandas() if held else None
+    if found is None:
+        return ClassModels(table, np.zeros(0, f"U{ORDER}"), np.zeros(0, np.float32), not sizes)
+    keys = found["key"].to_numpy().astype(f"U{ORDER}")
+    order = np.argsort(keys)
+    return ClassModels(table, keys[order], found["ratio"].to_numpy(np.float32)[order], len(held) == len(sizes))
+
+
+def _find(keys: np.ndarray, ratios: np.ndarray, wanted: list[str]) -> np.ndarray:
+    """Ratios of the wanted keys, not a number for those that are not held."""
+    if not len(keys):
+        return np.full(len(wanted), np.nan)
+    sought = np.array(wanted, keys.dtype)
+    at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+    return np.where(keys[at] == sought, ratios[at], np.nan)
+
+
+def _word_ratios(keys: np.ndarray, ratios: np.ndarray, joined: dict[str, float]):
+    """Log ratios of words: from ``joined`` if there, else the sum over the word's n-grams."""
+
+    def score(words: list[str]) -> np.ndarray:
+        grams = [[] if w in joined else _grams(w) for w in words]
+        flat = [g for gs in grams for g in gs]
+        found = _find(keys, ratios, flat)
+        new = np.flatnonzero(np.isnan(found))
+        found[new] = np.nan_to_num(_find(keys, ratios, [CONTEXT + flat[i][:-1] for i in new]))
+        sums = np.concatenate([[0.0], np.cumsum(found, dtype=np.float64)])
+        ends = np.cumsum([0, *map(len, grams)])
+        return (sums[ends[1:]] - sums[ends[:-1]] + [joined.get(w, 0.0) for w in words])[:, None]
 
+    return score
 
-def _word_ratios(table: np.ndarray):
-    def bucket(key: str) -> int:
-        return zlib.crc32(key.encode("utf-8", "replace")) % BUCKETS
 
-    def ratios(words: list[str]) -> np.ndarray:
-        grams = [_grams(w) for w in words]
-        flat = [g for gs in grams for g in gs]
-        found = table[np.fromiter(map(bucket, flat), np.int64, len(flat))]
-        for i in np.flatnonzero(np.isnan(found)):
-            found[i] = table[bucket(CONTEXT + flat[i][:-1])]
-        ends = np.cumsum([len(g) for g in grams])
-        sums = np.concatenate([[0.0], np.cumsum(np.nan_to_num(found), dtype=np.float64)])
-        return (sums[ends] - np.concatenate([[0.0], sums[ends[:-1]]]))[:, None] if len(words) else np.zeros((0, 1))
+def _join_rare_words(docs: DataFrame, model: ClassModels, held) -> DataFrame:
+    """``text_key, rare``: log ratios of the words with an n-gram that tasks do not hold, for each text that has any."""
 
-    return ratios
+    @F.pandas_udf("array<string>")
+    def rare_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        keys, ratios = held.value
+
+        def missing(words: list[str]) -> np.ndarray:
+            grams = [_grams(w) for w in words]
+            absent = np.isnan(_find(keys, ratios, [g for gs in grams for g in gs]))
+            return np.add.reduceat(absent, np.cumsum([0, *map(len, grams[:-1])]))[:, None] if words else np.zeros((0, 1), np.int64)
+
+        table = WordTable(missing)
+        for batch in batches:
+            split = [sorted(set(_split(t or ""))) for t in batch]
+            yield pd.Series([[w for w, n in zip(words, table.rows(words)[:, 0]) if n] for words in split])
+
+    text = F.col("text").cast("string")
+    met = materialize(docs.select(F.md5(text).alias("text_key"), F.explode(rare_words(text)).alias("word")).distinct())
+    marked = F.concat(F.lit(START), "word", F.lit(END))
+    grams = (
+        met.select("word").distinct()
+        .select("word", marked.alias("marked"), F.explode(F.sequence(F.lit(2), F.char_length(marked))).alias("end"))
+        .selectExpr("word", f"substring(marked, greatest(1, end - {ORDER - 1}), least(end, {ORDER})) as gram")
+        .withColumn("context", F.concat(F.lit(CONTEXT), F.expr("left(gram, char_length(gram) - 1)")))
+    )
+    words = (
+        grams.join(model.table.select(F.col("key").alias("gram"), F.col("ratio").alias("seen")), "gram", "left")
+        .join(model.table.select(F.col("key").alias("context"), F.col("ratio").alias("new")), "context", "left")
+        .groupBy("word")
+        .agg(F.sum(F.coalesce("seen", "new", F.lit(0.0))).alias("ratio"))
+    )
+    return met.join(words, "word").groupBy("text_key").agg(F.collect_list(F.struct("word", "ratio")).alias("rare"))
 
 
 def _evidence(ratios: np.ndarray) -> tuple[float, float]:
@@ -184,25 +240,35 @@ def _evidence(ratios: np.ndarray) -> tuple[float, float]:
     return whole, max(whole, float((sums[STRETCH:] - sums[:-STRETCH]).max()) / STRETCH) if len(ratios) > STRETCH else whole
 
 
-def measure_texts(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def measure_texts(docs: DataFrame, model: ClassModels) -> DataFrame:
     """Adds ``whole`` and ``peak``, the evidence for toxicity in each whole text, to ``docs``.
 
     A null text, an empty one and one without words have evidence 0.
     """
     ship_to_workers("eventlake.llm.words", "eventlake.llm.toxicity")
     send_small_batches(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(table)
+    held = docs.sparkSession.sparkContext.broadcast((model.keys, model.ratios))
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("whole", "peak")]
+    text = F.col("text").cast("string")
 
     @F.pandas_udf("whole double, peak double")
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words = WordTable(_word_ratios(model.value))
-        for batch in batches:
-            rows = grouped_rows([t or "" for t in batch], _split, words)
+    def measure(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        joined: dict[str, float] = {}
+        words = WordTable(_word_ratios(*held.value, joined))
+        for texts, rare_words, rare_ratios in batches:
+            joined.clear()
+            for names, ratios in zip(rare_words, rare_ratios):
+                if names is not None:
+                    joined.update(zip(names, ratios))
+            rows = grouped_rows([t or "" for t in texts], _split, words)
             yield pd.DataFrame([_evidence(r[:, 0]) for r in rows], columns=["whole", "peak"])
 
-    return docs.withColumn("_evidence", measure(F.col("text").cast("string"))).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("whole", "peak")], "_evidence.*"
-    )
+    if model.complete:
+        met, rare = docs, [F.lit(None).cast("array<string>"), F.lit(None).cast("array<double>")]
+    else:
+        joined_words = _join_rare_words(docs, model, held).select(F.col("text_key").alias("_text_key"), F.col("rare").alias("_rare"))
+        met, rare = docs.withColumn("_text_key", F.md5(text)).join(joined_words, "_text_key", "left"), [F.col("_rare.word"), F.col("_rare.ratio")]
+    return met.select(*columns, measure(text, *rare).alias("_evidence")).select(*columns, "_evidence.*")
 
 
 def fit_score(measured: DataFrame, sample_rows: int = 20_000) -> tuple[float, float, float]:
@@ -248,7 +314,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     more than once counts as toxic if any mark says so.
     """
     texts, marks = marked_texts(docs, labelled)
-    table = train_class_models(texts)
-    measured = materialize(measure_texts(docs.select("doc_id", "text"), table).drop("text"))
+    models = train_class_models(texts)
+    measured = materialize(measure_texts(docs.select("doc_id", "text"), models).drop("text"))
     weights = fit_score(measured.join(marks, "doc_id"))
     return measured.select("doc_id", toxicity_score(weights).alias("toxicity"))

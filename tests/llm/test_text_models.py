@@ -1,7 +1,10 @@
 """Language identification and toxicity on made-up sentences of a few repeated words."""
 
+import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlake.llm import language_id, toxicity
@@ -79,16 +82,49 @@ def test_rare_toxic_rows_are_learned_from(spark):
     assert measured.filter((score >= 0.7) != (F.col("toxic") == 1)).count() == 0
 
 
-def test_class_ratios_match_a_direct_computation(spark):
-    """Kneser-Ney ratios of one small set of counts, computed by the textbook formula."""
-    import math
-
-    counts = {"\x02ab": (3, 1), "\x02a": (3, 1), "\x02ac": (0, 2), "ab\x03": (3, 1)}
-    table = {r.key: r.ratio for r in toxicity._class_ratios(
-        spark.createDataFrame([(g, a, b) for g, (a, b) in counts.items()], "gram string, toxic long, ordinary long")).collect()}
-    d = toxicity.DISCOUNT
-    shared = {r.suffix: r.shared for r in toxicity._shared_backoff(
-        spark.createDataFrame([(g, a, b) for g, (a, b) in counts.items()], "gram string, toxic long, ordinary long")).collect()}
-    toxic = (3 - d) / 3 + d * 1 / 3 * shared["ab"]
-    ordinary = (1 - d) / 3 + d * 2 / 3 * shared["ab"]
-    assert math.isclose(table["\x02ab"], math.log(toxic / ordinary), rel_tol=1e-9)
+def _direct_evidence(marked, texts):
+    """Kneser-Ney log-likelihood ratio of each text's words by the textbook recursion, over plain counters."""
+    size, d = toxicity.ORDER, toxicity.DISCOUNT
+    counts = {0: Counter(), 1: Counter()}
+    for text, toxic in marked:
+        for word in text.lower().split():
+            word = f"\x02{word}\x03"
+            counts[toxic].update(word[max(0, i - size + 1) : i + 1] for i in range(1, len(word)))
+    longer = {g[-n:] for g in counts[0] + counts[1] for n in range(2, len(g) + 1)}  # the whole n-grams and their ends
+
+    def shared(context, letter):
+        before = Counter(g[1:] for g in {h for h in longer if len(h) == len(context) + 2})
+        after = {g: n for g, n in before.items() if g[:-1] == context}
+        below = shared(context[1:], letter) if context else 1 / len(after)
+        return (max(before[context + letter] - d, 0) + d * len(after) * below) / sum(after.values())
+
+    def probability(toxic, gram, lower):
+        followers = [n for g, n in counts[toxic].items() if g[:-1] == gram[:-1]]
+        if not followers:
+            return lower
+        return (max(counts[toxic][gram] - d, 0) + d * len(followers) * lower) / sum(followers)
+
+    def ratio(word):
+        word, total = f"\x02{word}\x03", 0.0
+        for i in range(1, len(word)):
+            gram = word[max(0, i - size + 1) : i + 1]
+            lower = shared(gram[1:-1], gram[-1]) if counts[0][gram] + counts[1][gram] else 1.0  # what neither has seen cancels out
+            total += math.log(probability(1, gram, lower) / probability(0, gram, lower))
+        return total
+
+    return [sum(map(ratio, t.lower().split())) / max(len(t.split()), toxicity.STRETCH) for t in texts]
+
+
+@pytest.mark.parametrize("held_grams", [1 << 20, 40, 0])
+def test_evidence_matches_a_direct_kneser_ney_computation(spark, held_grams):
+    """Whether tasks hold all n-grams, some or none must not matter."""
+    marked = [("the water and the weather", 0), ("Zorkwit the wetter zorkwits", 1), ("over there", 0), ("a zorky water", 1)]
+    texts = ["the zorkwit", "weathered zorkwits over the water", "quux", "über zorkwit zorkwit"]
+    model = toxicity.train_class_models(spark.createDataFrame(marked, "text string, toxic int"), held_grams)
+    assert model.complete == (held_grams > 1000) and len(model.keys) <= held_grams
+    docs = spark.createDataFrame([*enumerate([*texts, texts[0]]), (8, None), (9, "")], "doc_id long, text string")
+    found = {r.doc_id: r.whole for r in toxicity.measure_texts(docs, model).collect()}
+    expected = _direct_evidence(marked, texts)
+    assert any(abs(e) > 0.01 for e in expected)
+    assert [found[i] for i in range(len(texts))] == pytest.approx(expected, abs=1e-6)
+    assert found[len(texts)] == found[0] and found[8] == found[9] == 0.0
