@@ -78,7 +78,7 @@ def _shared_backoff(grams: DataFrame) -> DataFrame:
     """``suffix, shared``: Kneser-Ney probabilities of an n-gram's last letter given shorter contexts.
 
     They come from the number of different letters seen before each suffix, over both
-    classes together.
+    classes together.  These tables grow with the corpus, so they are never broadcast.
     """
     levels = []
     for size in range(1, ORDER):
@@ -93,7 +93,7 @@ def _shared_backoff(grams: DataFrame) -> DataFrame:
         )
         if levels:
             lower = levels[-1].select(F.col("suffix").alias("lower"), F.col("shared").alias("below"))
-            level = level.join(lower, F.expr(f"right(suffix, {size - 1})") == F.col("lower"))
+            level = level.join(lower.hint("merge"), F.expr(f"right(suffix, {size - 1})") == F.col("lower"))
         else:
             level = level.withColumn("below", 1 / F.col("kinds"))
         shared = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("below")) / F.col("total")
@@ -124,7 +124,7 @@ def _class_ratios(grams: DataFrame) -> DataFrame:
         own = F.when(total > 0, F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / total).otherwise(F.lit(0.0))
         return own + backoff(name) * F.col("shared")
 
-    shared = _shared_backoff(grams)
+    shared = _shared_backoff(grams).hint("merge")
     seen = known.join(shared, F.expr("right(gram, char_length(gram) - 1)") == F.col("suffix")).select(
         F.col("gram").alias("key"),
         F.log(probability("toxic") / probability("ordinary")).alias("ratio"),
@@ -165,12 +165,10 @@ def train_class_models(labelled: DataFrame, held_grams: int = HELD_GRAMS) -> Cla
     digits = F.length(F.bin("n"))
     sizes = sorted(((r["digits"], r["count"]) for r in table.groupBy(digits.alias("digits")).count().collect()), reverse=True)
     held = [d for (d, _), rows in zip(sizes, np.cumsum([n for _, n in sizes])) if rows <= held_grams]
-    found = table.filter(digits >= min(held)).select("key", "ratio").toPandas() if held else None
-    if found is None:
-        return ClassModels(table, np.zeros(0, f"U{ORDER}"), np.zeros(0, np.float32), not sizes)
-    keys = found["key"].to_numpy().astype(f"U{ORDER}")
+    found = table.filter(digits >= min(held, default=64)).select("key", F.col("ratio").cast("float").alias("ratio")).toArrow()
+    keys = np.concatenate([np.zeros(0, f"U{ORDER}"), *(np.array(part.to_pylist(), f"U{ORDER}") for part in found["key"].chunks)])
     order = np.argsort(keys)
-    return ClassModels(table, keys[order], found["ratio"].to_numpy(np.float32)[order], len(held) == len(sizes))
+    return ClassModels(table, keys[order], found["ratio"].to_numpy()[order], len(held) == len(sizes))
 
 
 def _find(keys: np.ndarray, ratios: np.ndarray, wanted: list[str]) -> np.ndarray:
@@ -224,13 +222,14 @@ def _join_rare_words(docs: DataFrame, model: ClassModels, held) -> DataFrame:
         .selectExpr("word", f"substring(marked, greatest(1, end - {ORDER - 1}), least(end, {ORDER})) as gram")
         .withColumn("context", F.concat(F.lit(CONTEXT), F.expr("left(gram, char_length(gram) - 1)")))
     )
+    table = model.table.hint("merge")
     words = (
-        grams.join(model.table.select(F.col("key").alias("gram"), F.col("ratio").alias("seen")), "gram", "left")
-        .join(model.table.select(F.col("key").alias("context"), F.col("ratio").alias("new")), "context", "left")
+        grams.join(table.select(F.col("key").alias("gram"), F.col("ratio").alias("seen")), "gram", "left")
+        .join(table.select(F.col("key").alias("context"), F.col("ratio").alias("new")), "context", "left")
         .groupBy("word")
         .agg(F.sum(F.coalesce("seen", "new", F.lit(0.0))).alias("ratio"))
     )
-    return met.join(words, "word").groupBy("text_key").agg(F.collect_list(F.struct("word", "ratio")).alias("rare"))
+    return met.join(words.hint("merge"), "word").groupBy("text_key").agg(F.collect_list(F.struct("word", "ratio")).alias("rare"))
 
 
 def _evidence(ratios: np.ndarray) -> tuple[float, float]:
