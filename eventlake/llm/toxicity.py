@@ -1,6 +1,6 @@
 """Toxicity from two Kneser-Ney character models, one of toxic and one of ordinary text.
 
-Both models predict the letters of each word from the five before.  What a class has
+Both models predict the letters of each word from the four before.  What a class has
 seen seldom or never comes from backoff counts that the classes share, so rare
 expressions say little either way.  A text's evidence is the difference of the two
 log-likelihoods per word, over the whole text and over its most toxic stretch.
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from eventlake.llm.words import WordTable, grouped_rows, hashed_sample, send_small_batches
 from eventlake.session import materialize, ship_to_workers
 
-ORDER = 6  # letters of an n-gram: five of context and the one to predict
+ORDER = 5  # letters of an n-gram: four of context and the one to predict
 DISCOUNT = 0.75
-HELD_GRAMS = 1 << 20  # n-grams that tasks hold: at most 28 MB
+HELD_GRAMS = 1 << 20  # n-grams that tasks hold: at most 24 MB
 STRETCH = 25  # words
 START, END, CONTEXT = "\x02", "\x03", "\x01"
 
