@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from heapq import heappush, heappushpop
+from collections import deque
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,56 +14,74 @@ from eventlake.session import ship_to_workers
 SHORTEST = 5  # crawls between two breaks
 CUT_COST = 5.0  # what a break must save in summed differences of logarithms
 SAME = 1e-9  # totals this close are equal
+UNIT = 2**40  # totals are whole numbers of this fraction, so that long sums stay exact
 
 
-class _Spread:
-    """Summed absolute differences from the median of the values added so far."""
+class _Cuts:
+    """The chosen cuts before each place, as links from one cut to the one before it."""
 
-    def __init__(self, start: int) -> None:
-        self.start, self.last_end = start, None
-        self.low: list[float] = []  # negated: the largest comes first
-        self.high: list[float] = []
-        self.difference = 0.0  # sum of the upper half minus sum of the lower half
+    def __init__(self) -> None:
+        self.before, self.number = {0: 0}, {0: 0}
 
-    def add(self, value: float) -> None:
-        if len(self.low) == len(self.high):
-            moved = heappushpop(self.high, value)
-            heappush(self.low, -moved)
-            self.difference += value - 2 * moved
-        else:
-            moved = -heappushpop(self.low, -value)
-            heappush(self.high, moved)
-            self.difference += 2 * moved - value
+    def add(self, start: int, before: int) -> None:
+        self.before[start], self.number[start] = before, self.number[before] + 1
 
-    def total(self) -> float:
-        return self.difference - self.low[0] * (len(self.low) - len(self.high))
+    def upto(self, start: int) -> tuple[int, ...]:
+        cuts = []
+        while start:
+            cuts.append(start)
+            start = self.before[start]
+        return tuple(reversed(cuts))
+
+    def first(self, starts: list[int]) -> int:
+        """The start with the fewest cuts, then with the earliest."""
+        fewest = min(self.number[s] for s in starts)
+        left = [s for s in starts if self.number[s] == fewest]
+        return left[0] if len(left) == 1 else min(left, key=self.upto)
 
 
 def best_cuts(values: list[float]) -> tuple[int, ...]:
     """Where to cut a sequence so that its segments spread least around their medians.
 
     Every cut costs ``CUT_COST`` and leaves ``SHORTEST`` values on both sides.  Of equal
-    totals the one with the fewest cuts wins, then the one with the earliest.  A start that a
-    later one has beaten by more than a cut is given up, which keeps long histories cheap.
+    totals the one with the fewest cuts wins, then the one with the earliest.
+
+    A median is one of the values (of an even number, either middle one gives the same total).
+    So it is enough to know, for each distinct value, the best last segment around it.  Of two
+    starts the one that is better for a value stays better, whatever follows.
     """
-    best: dict[int, tuple[float, tuple[int, ...]]] = {0: (-CUT_COST, ())}
-    open_starts = [_Spread(0)]
-    for end, value in enumerate(values, 1):
-        for spread in open_starts:
-            spread.add(value)
-        ready = [(best[s.start][0] + CUT_COST + s.total(), s) for s in open_starts if end - s.start >= SHORTEST]
-        if not ready:
+    if len(values) < 2 * SHORTEST:
+        return ()
+    scaled = np.rint(np.asarray(values) * UNIT).astype(np.int64)
+    cost, same = int(CUT_COST * UNIT), int(SAME * UNIT)
+    levels = np.unique(scaled)
+    total = np.full(len(levels), np.iinfo(np.int64).max // 2)
+    start = np.zeros(len(levels), dtype=np.int64)
+    best, chosen, cuts = {0: -cost}, {}, _Cuts()
+    recent, spread = deque(), np.zeros(len(levels), dtype=np.int64)  # of the last SHORTEST values
+    for end, value in enumerate(scaled, 1):
+        away = np.abs(levels - value)
+        total += away
+        spread += away
+        recent.append(away)
+        if len(recent) > SHORTEST:
+            spread -= recent.popleft()
+        new = end - SHORTEST
+        if new < 0:
             continue
-        least = min(total for total, _ in ready)
-        ties = [(best[s.start][1] + ((s.start,) if s.start else ()), total) for total, s in ready if total <= least + SAME]
-        cuts, total = min(ties, key=lambda t: (len(t[0]), t[0]))
-        best[end] = total, cuts
-        for spread in open_starts:
-            if spread.last_end is None and best[spread.start][0] + spread.total() > total + 1e-6:
-                spread.last_end = end + SHORTEST  # from there on a segment from here does better
-        open_starts = [s for s in open_starts if s.last_end is None or s.last_end > end + 1]
-        open_starts.append(_Spread(end))
-    return best[len(values)][1] if len(values) in best else ()
+        if new in best:
+            if new:
+                cuts.add(new, chosen[new])
+            gain = total - (spread + (best[new] + cost))
+            better = gain > same
+            for old in np.unique(start[(gain >= -same) & ~better]).tolist():
+                if cuts.first([old, new]) == new:
+                    better |= (gain >= -same) & (start == old)
+            np.copyto(total, total - gain, where=better)
+            start[better] = new
+        best[end] = int(total.min())
+        chosen[end] = cuts.first(np.unique(start[total <= best[end] + same]).tolist())
+    return cuts.upto(chosen[len(values)])
 
 
 def _breaks(crawls: pd.DataFrame) -> pd.DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import random
 import statistics
 import tempfile
+import time
 
 import crawlkit as ck
 from eventlake.operators import places, publishing, yield_breaks
@@ -108,6 +109,15 @@ def test_cuts_are_the_best_of_all():
     assert {0, 1, 2} <= found
 
 
+def test_cuts_of_a_long_steady_history():
+    draw = random.Random(4)
+    values = [draw.choice([2.0, 2.5, 3.0]) + (2.0 if i >= 30_000 else 0.0) for i in range(40_000)]
+    begun = time.process_time()
+    (cut,) = yield_breaks.best_cuts(values)
+    assert abs(cut - 30_000) < 5
+    assert time.process_time() - begun < 60  # comparing every pair of crawls takes many minutes
+
+
 def test_breaks_of_a_source(spark):
     start = dt.datetime(2026, 1, 5, 9)
     rows = [("Town", i, start + dt.timedelta(i), "ok", (80 if i < 14 else 8) * (3 if i % 7 == 5 else 1)) for i in range(28)]
