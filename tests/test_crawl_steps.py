@@ -10,6 +10,13 @@ from eventlake.plans.crawl import CrawlPlan
 from eventlake.sources.tables import Tables
 
 
+def test_long_pages_reach_python_in_small_batches(spark):
+    session.prepare(spark)
+    pages = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 500_000).alias("body"))
+    sizes = pages.mapInArrow(lambda batches: (b.select([]).from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(r.size for r in sizes.collect()) < 8_000_000
+
+
 def test_written_rows_are_read_in_shares(spark):
     rows = session.materialize(spark.range(0, 3 * session.ROWS_PER_FILE, 1, 1))
     assert rows.count() == 3 * session.ROWS_PER_FILE
