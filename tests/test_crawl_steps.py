@@ -8,6 +8,7 @@ from eventlake import session
 from eventlake.operators import classify
 from eventlake.plans.crawl import CrawlPlan
 from eventlake.sources.tables import Tables
+from eventlake.streaming import ingest
 
 
 def test_long_pages_reach_python_in_small_batches(spark):
@@ -34,6 +35,24 @@ def test_rows_of_chosen_sources_that_did_not_fail(spark):
     assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_streamed_runs_sort_out_their_listings_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(start):
+        read.add(1)
+        return start
+
+    newest = ingest.newest_per_id
+    monkeypatch.setattr(ingest, "newest_per_id", lambda rows: newest(rows.withColumn("start_datetime", counted("start_datetime"))))
+    items = [{"id": i, "title": f"Made-up talk {i}", "start": f"2026-06-1{i}T10:00"} for i in range(3)]
+    folder = ck.write_folder(spark, [ck.source("Town Calendar", "revize_json")], [ck.run(1)], [ck.payload(1, "Town Calendar", items)])
+    catalogs = ingest.CatalogIngest(spark, folder, f"{folder}/state")
+    catalogs.process(Tables(spark, folder).crawl_runs, 0)
+    assert catalogs.read(["warehouse/catalog"]).count() == 3
+    assert read.value == 3
+
+
 PHRASES = {
     classify.FREE: ["free one-hour talk", "admission is free", "NO COST"],
     classify.DROP_IN: ["drop-in", "Walk in", "open gym", "open to everyone", "no registration required"],
