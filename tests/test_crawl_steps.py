@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from eventlake import session
 from eventlake.operators import classify
+from eventlake.plans import crawl
 from eventlake.plans.crawl import CrawlPlan
 from eventlake.sources.tables import Tables
 from eventlake.streaming import ingest
@@ -18,10 +19,14 @@ def test_long_pages_reach_python_in_small_batches(spark):
     assert max(r.size for r in sizes.collect()) < 8_000_000
 
 
-def test_written_rows_are_read_in_shares(spark):
-    rows = session.materialize(spark.range(0, 3 * session.ROWS_PER_FILE, 1, 1))
-    assert rows.count() == 3 * session.ROWS_PER_FILE
-    assert len(rows.inputFiles()) == 3
+def test_written_listings_are_read_in_shares(spark, monkeypatch):
+    items = [{"id": i, "title": f"Made-up talk {i}", "start": "2026-06-10T10:00"} for i in range(30)]
+    folder = ck.write_folder(spark, [ck.source("Town Calendar", "revize_json")], [ck.run(1)], [ck.payload(1, "Town Calendar", items)])
+    monkeypatch.setattr(crawl, "LISTINGS_PER_FILE", 10)
+    plan = CrawlPlan(Tables(spark, folder))
+    for rows in (plan.candidates, plan.resolved, plan.listings_with_lineage):
+        assert rows.count() == 30
+        assert len([f for f in rows.inputFiles() if spark.read.parquet(f).count()]) == 3
 
 
 def test_rows_of_chosen_sources_that_did_not_fail(spark):
