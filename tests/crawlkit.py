@@ -71,3 +71,12 @@ def write_folder(spark, sources=(), runs=(), payloads=(), stored=(), legacy=())
         data = [tuple(r.get(c) for c in cols) for r in rows]
         spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def scan_batches(spark, rows):
+    """Number of batches in which a scan passes on ``rows`` rows of one file."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(0, rows, 1, 1).write.mode("overwrite").parquet(folder)
+    scan = spark.read.parquet(folder)
+    scan._jdf.collectToPython()
+    return scan._jdf.queryExecution().executedPlan().child().metrics().apply("numInputBatches").value()

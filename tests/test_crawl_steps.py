@@ -19,6 +19,27 @@ def test_long_pages_reach_python_in_small_batches(spark):
     assert max(r.size for r in sizes.collect()) < 8_000_000
 
 
+def test_scans_hold_few_pages_at_once(spark):
+    session.prepare(spark)
+    assert ck.scan_batches(spark, 4_000) >= 7
+
+
+def _steps(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _steps(plan.children().apply(i))
+
+
+@pytest.mark.parametrize("parser", ["revize_json", "tribe_events_api", "calendar_25live", "presence_events"])
+def test_items_are_read_before_their_texts_are_cleaned(spark, parser):
+    folder = ck.write_folder(spark, [ck.source("Town Calendar", parser)], [ck.run(1)], [ck.payload(1, "Town Calendar", [])])
+    rows = CrawlPlan(Tables(spark, folder), parsers=(parser,)).normalized_by_format()[parser]
+    cleaning = [p for p in _steps(rows._jdf.queryExecution().optimizedPlan()) if p.nodeName() == "ArrowEvalPython"]
+    assert cleaning
+    for step in cleaning:
+        assert "item" not in [step.output().apply(i).name() for i in range(step.output().size())]
+
+
 def test_written_listings_are_read_in_shares(spark, monkeypatch):
     items = [{"id": i, "title": f"Made-up talk {i}", "start": "2026-06-10T10:00"} for i in range(30)]
     folder = ck.write_folder(spark, [ck.source("Town Calendar", "revize_json")], [ck.run(1)], [ck.payload(1, "Town Calendar", items)])
