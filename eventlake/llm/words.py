@@ -24,6 +24,7 @@ def send_small_batches(spark: SparkSession, rows: int = 1_000, size: int = 4_000
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(rows))
 
 
 def hashed_sample(rows: DataFrame, key: str, size: int, n_rows: int | None = None) -> DataFrame:

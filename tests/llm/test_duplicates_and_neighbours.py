@@ -2,12 +2,14 @@
 
 import random
 
+import crawlkit as ck
 import numpy as np
 from pyspark.sql import functions as F
 
 from eventlake.operators.components import connected_groups
 from eventlake.llm.neighbours import nearest_neighbours
 from eventlake.llm.ngram_join import near_duplicates, prefix_depth
+from eventlake.llm.words import send_small_batches
 
 
 def _shingles(text):
@@ -15,6 +17,11 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_scans_hold_few_texts_at_once(spark):
+    send_small_batches(spark)
+    assert ck.scan_batches(spark, 4_000) >= 4
+
+
 def test_near_duplicates_match_all_pairs(spark):
     draw = random.Random(11)
     texts = []
